@@ -12,14 +12,14 @@ from lakebank.functions import scalar as fx
 from lakebank.operators import analytics as A
 from lakebank.plans.common import Layers
 
-ts = F.col("timestamp_transacao")
+TS = "timestamp_transacao"
 amount = "valor_total_transacao"
 
 
 def customer_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
     """Approved card purchases and PIX sent per customer and month (yyyy-MM)."""
     ly = Layers(spark, root)
-    tx = A.approved(ly.transactions).where(ts.isNotNull()).withColumn("mes", F.date_format(ts, "yyyy-MM"))
+    tx = A.approved(ly.transactions).where(F.col(TS).isNotNull()).withColumn("mes", F.date_format(F.col(TS), "yyyy-MM"))
     per_card = (A.purchases(tx).groupBy("id_cartao", "mes")
                 .agg(F.count(F.lit(1)).alias("n_compras"), A.money_sum(amount).alias("valor_compras")))
     per_acct = (A.transfers(tx).groupBy(F.col("id_conta_origem").alias("id_conta"), "mes")
@@ -150,7 +150,7 @@ def decline_rate_by_brand(spark: SparkSession, root: str) -> DataFrame:
 def hourly_activity_profile(spark: SparkSession, root: str) -> DataFrame:
     """Transactions and amount by channel and hour of day (local time as sent)."""
     tx = Layers(spark, root).transactions
-    return (tx.groupBy(fx.channel().alias("canal"), F.hour(ts).alias("hora"))
+    return (tx.groupBy(fx.channel().alias("canal"), F.hour(F.col(TS)).alias("hora"))
             .agg(F.count(F.lit(1)).alias("n"), A.money_sum(amount).alias("valor_total")))
 
 
@@ -179,8 +179,8 @@ def dormant_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 def card_purchase_bursts(spark: SparkSession, root: str, threshold: int = 5) -> DataFrame:
     """Card and clock hour with at least ``threshold`` purchases (every status)."""
-    tx = A.purchases(Layers(spark, root).transactions).where(ts.isNotNull())
-    out = tx.groupBy("id_cartao", F.date_trunc("hour", ts).cast("timestamp_ntz").alias("inicio")).agg(
+    tx = A.purchases(Layers(spark, root).transactions).where(F.col(TS).isNotNull())
+    out = tx.groupBy("id_cartao", F.date_trunc("hour", F.col(TS)).cast("timestamp_ntz").alias("inicio")).agg(
         F.count(F.lit(1)).alias("n"), A.money_sum(amount).alias("valor_total"),
         F.count(F.when(F.col("status") == E.DECLINED, 1)).alias("n_recusadas"))
     return out.where(F.col("n") >= threshold)
@@ -188,8 +188,8 @@ def card_purchase_bursts(spark: SparkSession, root: str, threshold: int = 5) ->
 
 def account_daily_net_flow(spark: SparkSession, root: str) -> DataFrame:
     """Approved PIX received, sent and net per account and day."""
-    pix = A.transfers(A.approved(Layers(spark, root).transactions)).where(ts.isNotNull())
-    day = F.to_date(ts).alias("data")
+    pix = A.transfers(A.approved(Layers(spark, root).transactions)).where(F.col(TS).isNotNull())
+    day = F.to_date(F.col(TS)).alias("data")
     zero = F.lit(0).cast(fx.MONEY)
     legs = (pix.select(F.col("id_conta_destino").alias("id_conta"), day, F.col(amount).alias("entrada"),
                        zero.alias("saida"))
@@ -207,7 +207,7 @@ def repeat_payee_pairs(spark: SparkSession, root: str, min_transfers: int = 3) -
     pairs = pix.where(F.col("id_conta_origem").isNotNull() & F.col("id_conta_destino").isNotNull())
     out = pairs.groupBy("id_conta_origem", "id_conta_destino").agg(
         F.count(F.lit(1)).alias("n"), A.money_sum(amount).alias("valor_total"),
-        F.min(ts).alias("primeira"), F.max(ts).alias("ultima"))
+        F.min(F.col(TS)).alias("primeira"), F.max(F.col(TS)).alias("ultima"))
     return out.where(F.col("n") >= min_transfers)
 
 

@@ -13,6 +13,7 @@ T1, T2, T3 = (dt.datetime(2026, 11, d, 0, 2) for d in (3, 13, 23))
 
 
 def customer(key, email, city, ts, fname):
+    # A made-up customer record: placeholder tax id, email and phone.
     return [key, "Ana", "000.000.000-00", "1990-01-01", email, "(11) 91234-5678", city, "SP", "01234-567",
             "2024-01-01", 700, fname, ts, "clientes_bank_crm"]
 

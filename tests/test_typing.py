@@ -57,6 +57,7 @@ def test_installment_and_ids(spark):
 
 
 def _bronze_cards(spark, rows):
+    # Made-up card records, including a null key, an unknown brand and an invalid expiry.
     return spark.createDataFrame(rows, E.SPECS[E.CARDS].bronze_schema())
 
 

@@ -1,9 +1,8 @@
 """Graph algorithms on edge DataFrames, iterated with joins and aggregates.
 
-Every iteration is a handful of shuffles over the edge and node tables; state
-is cached, and every few iterations written with ``checkpoint()`` to the
-session's checkpoint folder, so lineage stays short and a lost executor
-recomputes at most a few iterations.
+Every iteration is a handful of shuffles over the edge and node tables.  State
+is written to the cluster's shared folder at each step or every few steps, so
+lineage stays short and a lost executor costs at most a few iterations.
 """
 
 from __future__ import annotations
@@ -11,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakebank.session import run_dir, shared_dir
+
 CHECKPOINT_EVERY = 5
 
 
@@ -23,35 +24,41 @@ def _persist(df: DataFrame, iteration: int) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """(node, component, size): each node's component is the least node id reachable from it.
+    """(node, component, tamanho): each node's component is the least node reachable from it, with its size.
 
     Min-label propagation with pointer jumping: a node takes the least label
     among itself and its neighbours, then the label of its label.  Jumping
     halves distances, so rounds grow with the log of the component diameter.
+
+    Each step is written to a table and read again.  Both sides of every join
+    are then shuffled for that join alone, so adaptive execution can split the
+    rows of a hub or of a label that most nodes share over many tasks.
     """
+    spark = edges.sparkSession
+    folder = run_dir(spark, "components")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
     e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).where(F.col("a") != F.col("b")).distinct()
-    both = both.checkpoint(eager=True)
-    nodes = e.select(F.col("a").alias("node")).unionByName(e.select(F.col("b").alias("node"))).distinct()
-    labels = (both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("m"))
-              .join(nodes, "node", "right")
-              .select("node", F.least(F.col("node"), F.coalesce(F.col("m"), F.col("node"))).alias("label")))
-    labels = _persist(labels, 0)
-    it = 0
+    both = stored(e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "edges")
+    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("label"))
+                    .select("node", F.least("node", "label").alias("label")), "labels-0")
+    rounds = 0
     while True:
-        it += 1
+        rounds += 1
         pushed = both.join(labels.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "label")
-        step = labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label"))
-        parent = step.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (step.join(parent, "label", "left")
-                  .select("node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")))
-        jumped = _persist(jumped, it)
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).count()
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        step = stored(own.unionByName(pushed, allowMissingColumns=True).groupBy("node")
+                      .agg(F.min("label").alias("label"), F.min("old").alias("old")), f"pushed-{rounds}")
+        parents = step.where(F.col("label") < F.col("node")).select(F.col("node").alias("label"), F.col("label").alias("next"))
+        jumped = stored(step.join(parents, "label", "left")
+                        .select("node", F.coalesce("next", "label").alias("label"), "old"), f"labels-{rounds}")
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("old")).isEmpty():
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("tamanho"))
+    sizes = stored(labels.groupBy("label").agg(F.count(F.lit(1)).alias("tamanho")), "sizes")
     return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "tamanho")
 
 

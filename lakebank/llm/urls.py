@@ -57,7 +57,7 @@ def buckets(host: str, path: str) -> np.ndarray:
     return np.array([zlib.crc32(g.encode("utf-8", "replace")) % BUCKETS for g in grams])
 
 
-def train(examples: list[tuple[str, str, bool]], rounds: int = 400, decay: float = 1e-3) -> np.ndarray:
+def train(examples: list[tuple[str, str, bool]], rounds: int = 1500, decay: float = 1e-4) -> np.ndarray:
     """Weights per bucket, and the intercept last, for (host, path, blocked) examples."""
     x = np.zeros((len(examples), BUCKETS + 1))
     for row, (host, path, _) in zip(x, examples):

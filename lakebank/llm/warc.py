@@ -7,9 +7,8 @@ be shared by all executors.
 
 Reading plans one task per group of files of about ``partitionBytes``.  A
 record's headers are parsed first.  Filters on ``record_type``, ``record_id``,
-``target_uri`` and ``refers_to`` are pushed down if
-``spark.sql.python.filterPushdown.enabled`` is set, and records that fail them
-are passed over without decoding their payloads; ``option("payload", "false")``
+``target_uri`` and ``refers_to`` are pushed down, and records that fail them are
+passed over without decoding their payloads; ``option("payload", "false")``
 does the same for all records.  Compressed records written here note their size
 in a gzip extra field (``sl``, as the format's appendix describes), so passing
 over them is a seek.
@@ -274,6 +273,8 @@ class WarcSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Makes the format known to the session and lets Spark push filters down to it."""
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     spark.dataSource.register(WarcSource)
 
 

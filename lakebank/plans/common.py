@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakebank import entities as E
 from lakebank.operators import silver as SV
-from lakebank.sources.tables import read_layer
+from lakebank.sources.tables import SnapshotTable, read_layer
 
 LANDING_TABLE = "arquivos_landing"
 
@@ -31,26 +31,40 @@ def landing_table(spark: SparkSession, root: str) -> DataFrame:
 
 @dataclass
 class Layers:
-    """Bronze tables of one root and the silver tables derived from them (lazy)."""
+    """Bronze tables of one root and their silver tables (lazy).
+
+    Silver is read from the folder ``silver`` where one is given, as a silver
+    refresh leaves it, and is else derived from all bronze history.
+    """
 
     spark: SparkSession
     root: str
+    silver: str | None = None
+
+    def _master(self, entity: str) -> DataFrame:
+        if self.silver is None:
+            return SV.silver_master(self.bronze(entity), entity)
+        name = E.SILVER_TABLE[entity]
+        return SnapshotTable(self.spark, f"{self.silver.rstrip('/')}/{name}", SV.silver_schema(self.spark, name)).read()
 
     def bronze(self, entity: str) -> DataFrame:
         return bronze(self.spark, self.root, entity)
 
     @cached_property
     def customers(self) -> DataFrame:
-        return SV.silver_master(self.bronze(E.CUSTOMERS), E.CUSTOMERS)
+        return self._master(E.CUSTOMERS)
 
     @cached_property
     def accounts(self) -> DataFrame:
-        return SV.silver_master(self.bronze(E.ACCOUNTS), E.ACCOUNTS)
+        return self._master(E.ACCOUNTS)
 
     @cached_property
     def cards(self) -> DataFrame:
-        return SV.silver_master(self.bronze(E.CARDS), E.CARDS)
+        return self._master(E.CARDS)
 
     @cached_property
     def transactions(self) -> DataFrame:
+        if self.silver is not None:
+            name = "transacoes_cred_debt_pix"
+            return read_layer(self.spark, f"{self.silver.rstrip('/')}/{name}", SV.silver_schema(self.spark, name))
         return SV.silver_transactions(self.bronze(E.PIX), self.bronze(E.CARD_TX))

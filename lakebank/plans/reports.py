@@ -236,14 +236,9 @@ AGE_BANDS = ((None, 18, "<18"), (18, 25, "18-24"), (25, 35, "25-34"), (35, 45, "
              (45, 55, "45-54"), (55, 65, "55-64"), (65, None, "65+"))
 
 
-def customer_age_band_spend(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
-    """Approved card spend by customer age band on ``as_of``.
-
-    ``as_of`` defaults to the last business day among silver transactions.
-    """
+def customer_age_band_spend(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 12, 2)) -> DataFrame:
+    """Approved card spend by customer age band, with ages in whole years on ``as_of``."""
     ly = Layers(spark, root)
-    if as_of is None:
-        as_of = ly.transactions.agg(F.max("data_processamento")).first()[0]
     age = fx.age_in_years("data_nascimento", F.lit(as_of).cast("date"))
     band = None
     for lo, hi, label in AGE_BANDS:

@@ -165,15 +165,12 @@ def record_row(headers: dict[str, str], stream: io.BufferedReader, with_payload:
     """The columns of one record; the stream stands at the beginning of its block."""
     payload, length = None, int(headers.get("content-length", 0))
     if headers.get("content-type", "").startswith("application/http"):
-        before = stream.tell() if stream.seekable() else None
         lines, used = {}, 0
         while (line := stream.readline()) not in (b"\r\n", b"\n", b""):
             used += len(line)
             name, _, value = line.decode("latin-1").partition(":")
             lines[name.strip().lower()] = value.strip()
         length -= used + len(line)
-        if before is not None:
-            length = int(headers["content-length"]) - (stream.tell() - before)
         full = int(lines.get("content-length", length))
     else:
         full = length
@@ -191,6 +188,7 @@ def read_archive(file: pa.NativeFile, compressed: bool, wanted: dict[str, set],
     """All records of an archive whose headers have one of the ``wanted`` values for each name."""
     fits = lambda h: all(h.get(name, "").strip("<>") in values for name, values in wanted.items())
     at, size = 0, file.size()
+    plain = None if compressed else io.BufferedReader(file, 1 << 16)
     while at < size:
         if compressed:
             file.seek(at)
@@ -198,8 +196,8 @@ def read_archive(file: pa.NativeFile, compressed: bool, wanted: dict[str, set],
             member = _Member(file, at)
             stream = io.BufferedReader(member, 1 << 12)
         else:
-            file.seek(at)
-            stream = io.BufferedReader(file, 1 << 16)
+            stream = plain
+            stream.seek(at)
         headers = read_headers(stream)
         if not headers:
             break

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 VECTOR_BLOCK = 16384
 QUERY_BLOCK = 4096
 # Number of standard deviations of the estimate's error that the bound allows for.
-ERROR_WIDTH = 3.0
+ERROR_WIDTH = 1.9
 
 
 def rotation(dimensions: int) -> np.ndarray:

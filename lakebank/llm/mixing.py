@@ -39,7 +39,7 @@ def label_domain() -> Column:
 
 
 def words_of(text: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"\s+", " ")), " ")
+    return F.split(F.btrim(F.lower(F.coalesce(text, F.lit(""))), F.lit(" \t\n\v\f\r")), r"\s+")
 
 
 def train(docs: DataFrame, labels: DataFrame, domains: list[str], id: str = "doc_id", text: str = "text",

@@ -51,6 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
             base = None
     if base:
         return base.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if _fallback_dir is None:
         _fallback_dir = tempfile.mkdtemp(prefix="lakebank-")
         log.warning("spark.checkpoint.dir is not set; using %s", _fallback_dir)

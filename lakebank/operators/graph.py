@@ -63,11 +63,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
 
 def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: float = 0.85,
-             tol: float = 1e-7, max_iter: int = 300) -> DataFrame:
+             tol: float = 1e-5, max_iter: int = 300) -> DataFrame:
     """(node, rank) at the PageRank fixed point over distinct directed edges.
 
     Rank mass of nodes without out-edges is spread evenly over all nodes, so
-    ranks sum to 1.  Iterates until the largest relative change is below ``tol``.
+    ranks sum to 1.  Iterates until the largest relative change is below ``tol``
+    and fails if that takes more than ``max_iter`` rounds.
     """
     e = (edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
          .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))).distinct())
@@ -96,4 +97,6 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
         dangling = stats["dangling"] or 0.0
         if stats["delta"] is not None and stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} rounds")
     return ranks.select("node", "rank")

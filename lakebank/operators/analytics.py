@@ -39,12 +39,6 @@ def zero_money() -> Column:
     return F.lit(0).cast(fx.MONEY_SUM)
 
 
-def card_owner(cards: DataFrame, accounts: DataFrame) -> DataFrame:
-    """(id_cartao, id_conta, id_cliente) for every silver card; unknown accounts give null."""
-    owners = accounts.select("id_conta", "id_cliente")
-    return cards.select("id_cartao", "id_conta").join(owners, "id_conta", "left")
-
-
 def account_metrics(tx: DataFrame, cards: DataFrame) -> DataFrame:
     """Per account: cards, approved purchases on its cards, approved PIX sent and received.
 

@@ -22,7 +22,3 @@ def load_sql(name: str) -> str:
         if token in text:
             text = text.replace(token, (SQL_DIR / f"{shared}.sql").read_text(encoding="utf-8"))
     return text
-
-
-def available() -> list[str]:
-    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

@@ -123,9 +123,9 @@ def ingestion_lag_report(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_linhas"), F.count_distinct("id_transacao").alias("n_ids"))
 
 
-def installment_recheck(spark: SparkSession, root: str) -> DataFrame:
+def installment_recheck(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
     """Card purchases whose received instalment differs from total / instalments."""
-    tx = A.purchases(Layers(spark, root).transactions)
+    tx = A.purchases(Layers(spark, root, silver).transactions)
     calc = fx.installment_amount("valor_total_transacao", "parcelas")
     out = tx.where((F.col("parcelas") > 0) & F.col("valor_total_transacao").isNotNull()
                    & F.col("valor_parcela").isNotNull())
@@ -134,13 +134,13 @@ def installment_recheck(spark: SparkSession, root: str) -> DataFrame:
                       (F.col("valor_parcela") - F.col("valor_parcela_calculado")).cast(fx.MONEY).alias("diferenca"))
 
 
-def pix_key_consistency(spark: SparkSession, root: str) -> DataFrame:
+def pix_key_consistency(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
     """Whether each PIX key matches the payee's registered tax id, email or phone.
 
     Transfers are first counted per (key type, key, destination), so a popular
     payee account joins once per distinct key instead of once per transfer.
     """
-    ly = Layers(spark, root)
+    ly = Layers(spark, root, silver)
     pix = A.transfers(ly.transactions)
     keys = pix.groupBy("tipo_chave_pix_destino", "chave_pix_destino", "id_conta_destino").agg(
         F.count(F.lit(1)).alias("n"))

@@ -16,9 +16,9 @@ TS = "timestamp_transacao"
 amount = "valor_total_transacao"
 
 
-def customer_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
+def customer_monthly_spend(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
     """Approved card purchases and PIX sent per customer and month (yyyy-MM)."""
-    ly = Layers(spark, root)
+    ly = Layers(spark, root, silver)
     tx = A.approved(ly.transactions).where(F.col(TS).isNotNull()).withColumn("mes", F.date_format(F.col(TS), "yyyy-MM"))
     per_card = (A.purchases(tx).groupBy("id_cartao", "mes")
                 .agg(F.count(F.lit(1)).alias("n_compras"), A.money_sum(amount).alias("valor_compras")))
@@ -41,9 +41,9 @@ def customer_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def category_spend_by_state(spark: SparkSession, root: str) -> DataFrame:
+def category_spend_by_state(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
     """Approved purchases by merchant state and category, with the average ticket."""
-    tx = A.purchases(A.approved(Layers(spark, root).transactions))
+    tx = A.purchases(A.approved(Layers(spark, root, silver).transactions))
     out = tx.groupBy("estado_estabelecimento", "categoria").agg(
         F.count(F.lit(1)).alias("n"), A.money_sum(amount).alias("valor_total"))
     return out.withColumn("ticket_medio", (F.col("valor_total") / F.col("n")).cast("double"))
@@ -63,27 +63,27 @@ def merchant_totals(tx: DataFrame, by: list[str]) -> DataFrame:
         F.sum("n").cast("long").alias("n"), A.money_sum("valor_total").alias("valor_total"))
 
 
-def top_merchants_by_category(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+def top_merchants_by_category(spark: SparkSession, root: str, top: int = 10, silver: str | None = None) -> DataFrame:
     """The ``top`` merchants by approved amount within each category."""
-    tx = Layers(spark, root).transactions.where(F.col("categoria").isNotNull())
+    tx = Layers(spark, root, silver).transactions.where(F.col("categoria").isNotNull())
     totals = merchant_totals(tx, ["categoria"])
     w = Window.partitionBy("categoria").orderBy(F.col("valor_total").desc_nulls_last(), F.col("estabelecimento"))
     ranked = totals.withColumn("posicao", F.row_number().over(w)).where(F.col("posicao") <= top)
     return ranked.select("categoria", F.col("posicao").cast("int"), "estabelecimento", "n", "valor_total")
 
 
-def installment_mix(spark: SparkSession, root: str) -> DataFrame:
+def installment_mix(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
     """Card purchases by payment mode and number of instalments, every status."""
-    tx = A.purchases(Layers(spark, root).transactions)
+    tx = A.purchases(Layers(spark, root, silver).transactions)
     return tx.groupBy("modalidade", "parcelas").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("status") == E.APPROVED, 1)).alias("n_aprovadas"),
         A.money_sum(amount).alias("valor_total"))
 
 
-def card_limit_utilization(spark: SparkSession, root: str) -> DataFrame:
+def card_limit_utilization(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
     """Each card's approved spend against its total limit."""
-    ly = Layers(spark, root)
+    ly = Layers(spark, root, silver)
     spend = (A.purchases(A.approved(ly.transactions)).groupBy("id_cartao")
              .agg(A.money_sum(amount).alias("gasto_aprovado")))
     out = ly.cards.select("id_cartao", "limite_total").join(spend, "id_cartao", "left")
@@ -92,18 +92,18 @@ def card_limit_utilization(spark: SparkSession, root: str) -> DataFrame:
     return out.select("id_cartao", "limite_total", gasto.alias("gasto_aprovado"), util.alias("utilizacao"))
 
 
-def pix_key_type_mix(spark: SparkSession, root: str) -> DataFrame:
+def pix_key_type_mix(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
     """PIX transfers per business day and key type, every status."""
-    tx = A.transfers(Layers(spark, root).transactions)
+    tx = A.transfers(Layers(spark, root, silver).transactions)
     return tx.groupBy("data_processamento", "tipo_chave_pix_destino").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(F.when(F.col("status") == E.APPROVED, 1)).alias("n_aprovadas"),
         A.money_sum(amount).alias("valor_total"))
 
 
-def pix_state_flows(spark: SparkSession, root: str) -> DataFrame:
+def pix_state_flows(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
     """Approved PIX money between the states of sending and receiving customers."""
-    ly = Layers(spark, root)
+    ly = Layers(spark, root, silver)
     pairs = (A.transfers(A.approved(ly.transactions)).groupBy("id_conta_origem", "id_conta_destino")
              .agg(F.count(F.lit(1)).alias("n"), A.money_sum(amount).alias("valor_total")))
     state = (ly.accounts.select("id_conta", "id_cliente")
@@ -116,9 +116,9 @@ def pix_state_flows(spark: SparkSession, root: str) -> DataFrame:
         F.sum("n").cast("long").alias("n"), A.money_sum("valor_total").alias("valor_total"))
 
 
-def customer_360(spark: SparkSession, root: str) -> DataFrame:
+def customer_360(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
     """One profile row per customer: accounts, cards, approved purchases, PIX sent and received."""
-    ly = Layers(spark, root)
+    ly = Layers(spark, root, silver)
     per_acct = A.account_metrics(ly.transactions, ly.cards)
     accts = ly.accounts.select("id_conta", "id_cliente").where(F.col("id_cliente").isNotNull())
     joined = accts.join(per_acct, "id_conta", "left")
@@ -135,9 +135,9 @@ def customer_360(spark: SparkSession, root: str) -> DataFrame:
     return out.select("id_cliente", *cols)
 
 
-def decline_rate_by_brand(spark: SparkSession, root: str) -> DataFrame:
+def decline_rate_by_brand(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
     """Share of declined purchases per card brand and purchase mode."""
-    ly = Layers(spark, root)
+    ly = Layers(spark, root, silver)
     per_card = (A.purchases(ly.transactions).groupBy("id_cartao", "modalidade")
                 .agg(F.count("status").alias("n"),
                      F.count(F.when(F.col("status") == E.DECLINED, 1)).alias("n_recusadas")))
@@ -147,25 +147,25 @@ def decline_rate_by_brand(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("taxa_recusa", F.when(F.col("n") > 0, F.col("n_recusadas") / F.col("n")).cast("double"))
 
 
-def hourly_activity_profile(spark: SparkSession, root: str) -> DataFrame:
+def hourly_activity_profile(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
     """Transactions and amount by channel and hour of day (local time as sent)."""
-    tx = Layers(spark, root).transactions
+    tx = Layers(spark, root, silver).transactions
     return (tx.groupBy(fx.channel().alias("canal"), F.hour(F.col(TS)).alias("hora"))
             .agg(F.count(F.lit(1)).alias("n"), A.money_sum(amount).alias("valor_total")))
 
 
-def overdraft_exposure(spark: SparkSession, root: str) -> DataFrame:
+def overdraft_exposure(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
     """Accounts and overdraft limits by account type and status."""
-    acc = Layers(spark, root).accounts
+    acc = Layers(spark, root, silver).accounts
     return acc.groupBy("tipo_conta", "status").agg(
         F.count(F.lit(1)).alias("n_contas"),
         F.count(F.when(F.col("cheque_especial_status") == 1, 1)).alias("n_com_cheque_especial"),
         F.coalesce(A.money_sum("limite_cheque_especial"), A.zero_money()).alias("limite_total"))
 
 
-def dormant_accounts(spark: SparkSession, root: str) -> DataFrame:
+def dormant_accounts(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
     """Active accounts with no PIX in or out and no card with any purchase."""
-    ly = Layers(spark, root)
+    ly = Layers(spark, root, silver)
     tx = ly.transactions
     pix = A.transfers(tx)
     touched = (pix.select(F.col("id_conta_origem").alias("id_conta"))
@@ -177,18 +177,18 @@ def dormant_accounts(spark: SparkSession, root: str) -> DataFrame:
     return active.join(busy, "id_conta", "left_anti")
 
 
-def card_purchase_bursts(spark: SparkSession, root: str, threshold: int = 5) -> DataFrame:
+def card_purchase_bursts(spark: SparkSession, root: str, threshold: int = 5, silver: str | None = None) -> DataFrame:
     """Card and clock hour with at least ``threshold`` purchases (every status)."""
-    tx = A.purchases(Layers(spark, root).transactions).where(F.col(TS).isNotNull())
+    tx = A.purchases(Layers(spark, root, silver).transactions).where(F.col(TS).isNotNull())
     out = tx.groupBy("id_cartao", F.date_trunc("hour", F.col(TS)).cast("timestamp_ntz").alias("inicio")).agg(
         F.count(F.lit(1)).alias("n"), A.money_sum(amount).alias("valor_total"),
         F.count(F.when(F.col("status") == E.DECLINED, 1)).alias("n_recusadas"))
     return out.where(F.col("n") >= threshold)
 
 
-def account_daily_net_flow(spark: SparkSession, root: str) -> DataFrame:
+def account_daily_net_flow(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
     """Approved PIX received, sent and net per account and day."""
-    pix = A.transfers(A.approved(Layers(spark, root).transactions)).where(F.col(TS).isNotNull())
+    pix = A.transfers(A.approved(Layers(spark, root, silver).transactions)).where(F.col(TS).isNotNull())
     day = F.to_date(F.col(TS)).alias("data")
     zero = F.lit(0).cast(fx.MONEY)
     legs = (pix.select(F.col("id_conta_destino").alias("id_conta"), day, F.col(amount).alias("entrada"),
@@ -201,9 +201,9 @@ def account_daily_net_flow(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("liquido", (F.col("entrada") - F.col("saida")).cast("decimal(28,4)"))
 
 
-def repeat_payee_pairs(spark: SparkSession, root: str, min_transfers: int = 3) -> DataFrame:
+def repeat_payee_pairs(spark: SparkSession, root: str, min_transfers: int = 3, silver: str | None = None) -> DataFrame:
     """Sender-receiver pairs with at least ``min_transfers`` approved transfers."""
-    pix = A.transfers(A.approved(Layers(spark, root).transactions))
+    pix = A.transfers(A.approved(Layers(spark, root, silver).transactions))
     pairs = pix.where(F.col("id_conta_origem").isNotNull() & F.col("id_conta_destino").isNotNull())
     out = pairs.groupBy("id_conta_origem", "id_conta_destino").agg(
         F.count(F.lit(1)).alias("n"), A.money_sum(amount).alias("valor_total"),
@@ -220,9 +220,9 @@ def _customer_activity(ly: Layers) -> DataFrame:
                  (F.sum("n_compras") + F.sum("n_pix_enviados")).alias("n_atividade")))
 
 
-def new_customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+def new_customer_cohorts(spark: SparkSession, root: str, silver: str | None = None) -> DataFrame:
     """Customers per registration month, how many transacted and their approved spend."""
-    ly = Layers(spark, root)
+    ly = Layers(spark, root, silver)
     act = _customer_activity(ly)
     cust = ly.customers.select("id_cliente", F.date_format("data_cadastro", "yyyy-MM").alias("coorte"))
     j = cust.join(act, "id_cliente", "left")
@@ -236,9 +236,10 @@ AGE_BANDS = ((None, 18, "<18"), (18, 25, "18-24"), (25, 35, "25-34"), (35, 45, "
              (45, 55, "45-54"), (55, 65, "55-64"), (65, None, "65+"))
 
 
-def customer_age_band_spend(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 12, 2)) -> DataFrame:
+def customer_age_band_spend(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 12, 2),
+                            silver: str | None = None) -> DataFrame:
     """Approved card spend by customer age band, with ages in whole years on ``as_of``."""
-    ly = Layers(spark, root)
+    ly = Layers(spark, root, silver)
     age = fx.age_in_years("data_nascimento", F.lit(as_of).cast("date"))
     band = None
     for lo, hi, label in AGE_BANDS:

@@ -78,9 +78,10 @@ class SilverStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
         self.schemas = {t: SV.silver_schema(spark, t) for t in E.SILVER_TABLES}
+        self._masters = {t: SnapshotTable(spark, f"{self.path}/{t}", self.schemas[t]) for t in E.SILVER_TABLES[:3]}
 
     def master(self, table: str) -> SnapshotTable:
-        return SnapshotTable(self.spark, f"{self.path}/{table}", self.schemas[table])
+        return self._masters[table]
 
     def transactions(self) -> AppendTable:
         t = "transacoes_cred_debt_pix"
@@ -175,10 +176,4 @@ def silver_refresh(spark: SparkSession, root: str, out: str | None = None) -> Da
     ly = Layers(spark, root)
     store = SilverStore(spark, out or run_dir(spark, "silver"))
     ran = refresh(store, {e: ly.bronze(e) for e in E.ENTITIES})
-    if not ran:
-        counts = [(t, store.read(t).count() if (store.master(t).exists() if t != "transacoes_cred_debt_pix"
-                                                else store.transactions().exists()) else 0)
-                  for t in E.SILVER_TABLES]
-        return spark.createDataFrame([(t, n, False) for t, n in counts],
-                                     "tabela string, n_linhas bigint, executado boolean")
-    return store.counts().withColumn("executado", F.lit(True))
+    return store.counts().withColumn("executado", F.lit(ran))

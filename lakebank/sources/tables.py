@@ -4,8 +4,9 @@
 * Silver masters: replaced whole on every merge.  A merge reads the table it
   replaces, and Spark cannot overwrite a path that the same plan reads, so each
   merge writes a new ``v=<n>`` snapshot folder and readers take the newest
-  committed one (it has a ``_SUCCESS`` marker).  The previous snapshot stays
-  until a later run, so a failed write never loses the table.
+  committed one (it has a ``_SUCCESS`` marker).  A table object deletes the
+  snapshots that it wrote itself, but for its last two, so a stream doesn't
+  pile them up and a failed write never loses the table.
 * Silver transactions: append-only; an insert reads only the stored keys.
 * Date-partitioned outputs use dynamic partition overwrite, so a rerun replaces
   only the days it holds.
@@ -90,6 +91,7 @@ class SnapshotTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self._written: list[str] = []
 
     def _versions(self) -> list[int]:
         out = []
@@ -120,6 +122,10 @@ class SnapshotTable:
         v = self._versions()
         nxt = f"{self.path}/v={(v[-1] + 1 if v else 1):06d}"
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").option("compression", "zstd").parquet(nxt)
+        self._written.append(nxt)
+        while len(self._written) > 2:
+            fs, old = _fs(self.spark, self._written.pop(0))
+            fs.delete(old, True)
         return nxt
 
 

@@ -4,6 +4,7 @@ idempotent reruns, and batch-by-batch equal to whole history."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from lakebank import entities as E
 from lakebank.plans.silver import SilverStore
@@ -71,3 +72,15 @@ def test_transactions_insert_only(spark, scratch):
     assert set(rows) == {"PIX1", "PIX2"}
     assert rows["PIX1"]["status"] == 3
     assert rows["PIX2"]["data_processamento"] == dt.date(2026, 10, 20)
+
+
+def test_own_old_snapshots_are_removed(spark, scratch):
+    store = SilverStore(spark, scratch)
+    store.ensure_tables()
+    for i in range(4):
+        store.upsert_master(E.CUSTOMERS, bronze(spark, E.CUSTOMERS, [customer(f"CLI{i}", "a@x", "Rio", T1, "f1")]))
+    assert sorted(os.listdir(scratch + "/clientes_cadastrados")) == ["v=000004", "v=000005"]
+    assert store.read("clientes_cadastrados").count() == 4
+    # A later run leaves what an earlier one wrote.
+    SilverStore(spark, scratch).upsert_master(E.CUSTOMERS, bronze(spark, E.CUSTOMERS, []))
+    assert len(os.listdir(scratch + "/clientes_cadastrados")) == 3

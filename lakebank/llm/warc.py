@@ -283,7 +283,8 @@ def archive_records(pages: DataFrame, least_shared: int = 1000, id: str = "page_
 
     The page with the largest id is the response, the others revisit it.
     Null html is an empty payload; rows without an id can't be archived and are
-    left out.  Other columns are ignored.
+    left out.  Rows that repeat an id are records of their own, each with its
+    payload.  Other columns are ignored.
     """
     body = F.coalesce(F.col(html).cast("string"), F.lit("")).cast("binary")
     rows = pages.where(F.col(id).isNotNull()).select(F.col(id).alias("id"), F.col(url).alias("target_uri"), body.alias("payload"))
@@ -291,10 +292,11 @@ def archive_records(pages: DataFrame, least_shared: int = 1000, id: str = "page_
     slim = rows.where(F.col("payload_length") >= least_shared).select("id", "payload_digest", "payload_length")
     # Grouped by one column and joined by two, both sides are shuffled for the join and a hot payload can be split.
     kept = slim.groupBy("payload_digest").agg(F.max("id").alias("kept"), F.max("payload_length").alias("payload_length"))
-    revisits = slim.join(kept, ["payload_digest", "payload_length"]).where("id < kept").select("id", "kept").distinct()
+    revisits = (slim.join(kept, ["payload_digest", "payload_length"]).where("id < kept")
+                .select("id", "payload_digest", "kept").distinct())
     name = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))
     again = F.col("kept").isNotNull()
-    return rows.join(revisits, "id", "left").select(
+    return rows.join(revisits, ["id", "payload_digest"], "left").select(
         name("id").alias("record_id"), F.when(again, "revisit").otherwise("response").alias("record_type"), "target_uri",
         F.when(again, name("kept")).alias("refers_to"), "payload_digest", "payload_length",
         F.when(~again, F.col("payload")).alias("payload"))

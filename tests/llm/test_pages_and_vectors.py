@@ -31,6 +31,15 @@ def test_archive_round_trip(spark, scratch):
     assert bare.where("payload IS NULL").count() == len(pages)
 
 
+def test_pages_that_share_an_id_keep_their_payloads(spark):
+    same, other = "s" * 1200, "o" * 1200
+    pages = spark.createDataFrame([(1, "http://a.example/", same), (1, "http://a.example/", other), (2, None, same), (2, None, same)],
+                                  "page_id int, url string, html string")
+    got = [(r["record_id"], r["record_type"], bytes(r["payload"] or b"").decode()) for r in warc.archive_records(pages).collect()]
+    assert sorted(got) == [("urn:page:1", "response", other), ("urn:page:1", "revisit", ""), ("urn:page:2", "response", same),
+                           ("urn:page:2", "response", same)]
+
+
 def test_archives_of_other_writers(spark, scratch):
     def record(number, body):
         return (f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x:{number}>\r\nContent-Length: {len(body)}\r\n\r\n"

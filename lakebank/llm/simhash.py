@@ -10,7 +10,8 @@ a leaf, pairs are compared exactly.
 A pair that differs in at most ``d`` bits differs in at most ``d / parts`` bits
 within one of ``parts`` equal stretches of the fingerprint.  One tree per
 stretch therefore finds every pair with a far smaller search radius than a tree
-over all 64 bits, and keeps the number of visitors low.
+over all 64 bits, and keeps the number of visitors low.  Trees grow with the
+number of fingerprints, until a leaf holds a single value of its stretch.
 """
 
 from __future__ import annotations
@@ -30,8 +31,9 @@ from lakebank.session import shared_dir
 
 SEED = 42
 LEAF_SIZE = 1024
-MAX_DEPTH = 12
-SAMPLE = 8192
+# So many bits of a stretch at most: the driver holds one count for each of its values.
+MAX_WIDTH = 16
+TRIED_POINTS = 16
 
 
 class Tree(NamedTuple):
@@ -79,29 +81,42 @@ def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count(a ^ b).astype(np.int16)
 
 
-def build_trees(sample: np.ndarray, parts: int, depth: int) -> list[Tree]:
-    """One full tree of ``depth`` levels per stretch, with balls that halve the sample below each node."""
+def stretches(parts: int) -> list[tuple[int, int]]:
+    """(shift, width) of ``parts`` equal stretches of a fingerprint."""
+    bounds = [64 * i // parts for i in range(parts + 1)]
+    return [(start, end - start) for start, end in zip(bounds, bounds[1:])]
+
+
+def count_values(prints: DataFrame, parts: int) -> list[np.ndarray]:
+    """How many of the prints have each value of each stretch."""
+    values = [F.struct(F.lit(k).alias("k"), F.shiftrightunsigned("print", shift).bitwiseAND((1 << width) - 1).alias("value"))
+              for k, (shift, width) in enumerate(stretches(parts))]
+    found = prints.select(F.inline(F.array(*values))).groupBy("k", "value").count().toPandas()
+    counts = [np.zeros(1 << width, np.int64) for _, width in stretches(parts)]
+    for k, rows in found.groupby("k"):
+        counts[k][rows["value"]] = rows["count"]
+    return counts
+
+
+def build_trees(counts: list[np.ndarray], depth: int) -> list[Tree]:
+    """One full tree of ``depth`` levels per stretch, with balls that halve the prints below each node."""
     trees = []
     rng = np.random.default_rng(SEED)
-    bounds = [64 * i // parts for i in range(parts + 1)]
-    for shift, end in zip(bounds, bounds[1:]):
-        width = end - shift
-        values = (sample >> np.uint64(shift)) & np.uint64(2**width - 1)
+    for (shift, width), count in zip(stretches(len(counts)), counts):
         points, radii = np.zeros(2**depth - 1, np.uint64), np.zeros(2**depth - 1, np.int16)
-        inside = {0: values}
+        below = {0: np.flatnonzero(count).astype(np.uint64)}
         for node in range(2**depth - 1):
-            here = inside.pop(node)
-            tries = rng.integers(0, 2**width, 16, dtype=np.uint64)
-            best = None
-            for point in tries:
-                d = _distance(here, point)
-                radius = int(np.median(d)) + 1 if len(d) else width // 2
-                for r in (radius - 1, radius):
-                    uneven = abs(2 * int((d < r).sum()) - len(d))
-                    if best is None or uneven < best[0]:
-                        best = (uneven, point, r, d < r)
-            _, points[node], radii[node], left = best
-            inside[2 * node + 1], inside[2 * node + 2] = here[left], here[~left]
+            here = below.pop(node)
+            tries = rng.integers(0, 2**width, TRIED_POINTS, dtype=np.uint64)
+            d = _distance(here[:, None], tries)
+            # Prints at each distance from each point, then those inside each radius.
+            cells = (d + np.arange(TRIED_POINTS) * (width + 1)).ravel()
+            inside = np.bincount(cells, np.repeat(count[here], TRIED_POINTS), TRIED_POINTS * (width + 1))
+            inside = inside.reshape(TRIED_POINTS, -1).cumsum(axis=1)
+            best, radius = np.unravel_index(np.abs(2 * inside - count[here].sum()).argmin(), inside.shape)
+            points[node], radii[node] = tries[best], radius + 1
+            left = d[:, best] <= radius
+            below[2 * node + 1], below[2 * node + 2] = here[left], here[~left]
         trees.append(Tree(shift, width, points, radii))
     return trees
 
@@ -127,6 +142,38 @@ def leaves(tree: Tree, prints: np.ndarray, reach: int) -> tuple[np.ndarray, np.n
     return row, node - len(tree.points), home
 
 
+class Shards(NamedTuple):
+    """Value ``v`` of a tree's stretch goes to the leaves ``leaf[first[v]:first[v + 1]]`` and lives where ``home`` says so."""
+
+    tree: Tree
+    first: np.ndarray
+    leaf: np.ndarray
+    home: np.ndarray
+
+
+def plan_shards(tree: Tree, reach: int) -> Shards:
+    """The leaves of every value of a stretch, without visits to leaves where no value is within ``reach``."""
+    values = np.arange(1 << tree.width, dtype=np.uint64)
+    row, leaf, home = leaves(tree, values << np.uint64(tree.shift), reach)
+    lives = np.empty(len(values), np.int64)
+    lives[row[home]] = leaf[home]
+    useful = home.copy()
+    for step in np.flatnonzero(np.bitwise_count(values) <= reach):
+        useful |= lives[row ^ step] == leaf
+    kept = np.flatnonzero(useful)
+    kept = kept[np.argsort(row[kept], kind="stable")]
+    return Shards(tree, np.searchsorted(row[kept], np.arange(len(values) + 1)), leaf[kept].astype(np.int32), home[kept])
+
+
+def deal(shards: Shards, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, leaf, lives there) for each leaf that a print goes to."""
+    value = (prints >> np.uint64(shards.tree.shift)) & np.uint64(2**shards.tree.width - 1)
+    begin, stop = shards.first[value], shards.first[value + np.uint64(1)]
+    row = np.repeat(np.arange(len(prints)), stop - begin)
+    at = np.arange(len(row)) + np.repeat(stop - np.cumsum(stop - begin), stop - begin)
+    return row, shards.leaf[at], shards.home[at]
+
+
 def link_leaf(prints: np.ndarray, home: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """Links that join all prints of a leaf which are connected by near pairs, fewer than there are prints."""
     living = prints[home]
@@ -154,19 +201,20 @@ def link_leaf(prints: np.ndarray, home: np.ndarray, max_bits: int) -> tuple[np.n
 
 def near_links(prints: DataFrame, max_bits: int, parts: int) -> DataFrame:
     """(src, dst): links between distinct prints, enough to connect every pair within ``max_bits``."""
-    count = prints.count()
-    depth = min(MAX_DEPTH, max(0, int(np.ceil(np.log2(max(1, count) / LEAF_SIZE)))))
-    sample = prints.orderBy(F.xxhash64("print"), "print").limit(SAMPLE).toPandas()["print"].to_numpy(np.int64)
-    trees = build_trees(sample.view(np.uint64), parts, depth)
-    reach = max_bits // parts
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    width = max(width for _, width in stretches(parts))
+    if width > MAX_WIDTH:
+        raise ValueError(f"{parts} parts are too few: a stretch may have {MAX_WIDTH} bits")
+    counts = count_values(prints, parts)
+    depth = min(width, max(0, int(np.ceil(np.log2(max(1, counts[0].sum()) / LEAF_SIZE)))))
+    plans = [plan_shards(tree, max_bits // parts) for tree in build_trees(counts, depth)]
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column("print").to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-            for k, tree in enumerate(trees):
-                row, leaf, home = leaves(tree, values, reach)
+            for k, shards in enumerate(plans):
+                row, leaf, home = deal(shards, values)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(leaf + (k << 32)), pa.array(values[row].view(np.int64)), pa.array(home)],
+                    [pa.array(leaf + np.int64(k << 32)), pa.array(values[row].view(np.int64)), pa.array(home)],
                     ["leaf", "print", "home"])
 
     def search(table: pa.Table) -> pa.Table:
@@ -174,7 +222,7 @@ def near_links(prints: DataFrame, max_bits: int, parts: int) -> DataFrame:
         a, b = link_leaf(values, table.column("home").to_numpy(), max_bits)
         return pa.table({"src": a.view(np.int64), "dst": b.view(np.int64)})
 
-    dealt = prints.mapInArrow(deal, "leaf long, print long, home boolean")
+    dealt = prints.mapInArrow(visit, "leaf long, print long, home boolean")
     return dealt.groupBy("leaf").applyInArrow(search, "src long, dst long")
 
 

@@ -93,15 +93,17 @@ def test_near_copies(docs, nothing):
     assert simhash.near_copies(nothing).count() == 0
 
 
-def test_trees_find_every_near_pair():
+@pytest.mark.parametrize("depth", [0, 5, 12])
+def test_trees_find_every_near_pair(depth):
     rng = np.random.default_rng(5)
     base = rng.integers(0, 2**64, 300, dtype=np.uint64)
     noise = np.array([sum(1 << int(b) for b in rng.choice(64, 4, replace=False)) for _ in base], np.uint64)
     values = np.unique(np.concatenate([base, base ^ noise]))
-    trees = simhash.build_trees(values, 4, 5)
+    counts = [np.bincount((values >> np.uint64(shift) & np.uint64(0xFFFF)).astype(int), minlength=1 << 16) for shift in (0, 16, 32, 48)]
+    trees = simhash.build_trees(counts, depth)
     met = set()
     for tree in trees:
-        row, leaf, home = simhash.leaves(tree, values, 1)
+        row, leaf, home = simhash.deal(simhash.plan_shards(tree, 1), values)
         for k in np.unique(leaf):
             at = leaf == k
             a, b = simhash.link_leaf(values[row[at]], home[row[at] * 0 + np.flatnonzero(at)], 4)
@@ -114,6 +116,13 @@ def test_trees_find_every_near_pair():
         assert int(b) in linked
 
 
+def test_stretches_are_counted_for_negative_prints(spark):
+    prints = [-1, 0, 0x0001000200030004, -(1 << 63)]
+    counts = simhash.count_values(spark.createDataFrame([(p,) for p in prints], "print long"), 4)
+    for k, values in enumerate(zip(*[[(p >> 16 * k) & 0xFFFF for k in range(4)] for p in prints])):
+        assert counts[k].tolist() == np.bincount(values, minlength=1 << 16).tolist()
+
+
 def test_packing_round_trip(docs, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)

@@ -106,10 +106,18 @@ class SilverStore:
         table.replace(merged)
 
     def insert_transactions(self, pix: DataFrame, card: DataFrame) -> None:
-        """Appends transactions whose id is not stored yet (first version of each)."""
-        table = self.transactions()
-        incoming = SV.silver_transactions(pix, card)
-        table.append(M.insert_new(table.read(), incoming, "id_transacao"))
+        """Appends transactions whose id is not stored yet (first version of each).
+
+        Ids begin with their channel and day, so only stored files whose ids lie
+        between the least and the greatest new id of a channel are read.
+        """
+        table, key = self.transactions(), "id_transacao"
+        spans = [df.agg(F.min(key), F.max(key)) for df in (pix, card)]
+        near = F.lit(False)
+        for least, greatest in spans[0].union(spans[1]).collect():
+            if least is not None:
+                near = near | F.col(key).between(least, greatest)
+        table.append(M.insert_new(table.read().where(near), SV.silver_transactions(pix, card), key))
 
     def counts(self) -> DataFrame:
         parts = [self.read(t).agg(F.count(F.lit(1)).alias("n_linhas")).select(F.lit(t).alias("tabela"), "n_linhas")

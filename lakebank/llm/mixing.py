@@ -1,10 +1,12 @@
-"""Mixing documents so that each domain supplies a target share of the tokens.
+"""Mixing documents so that wanted text supplies a target share of the tokens.
 
 A classifier trained on a labelled table gives every document a probability
 for each domain.  The expected tokens of a domain are the documents' tokens
 weighted by these probabilities and by the documents' rates: how often each
-one enters the mixture.  Projected gradient descent on the squared distance to
-the target totals fits the rates, which stay between zero and a maximum.
+one enters the mixture.  The wanted domain sets the size of the mixture; the
+shares of the others are upper limits, which may stay unfilled.  Projected
+gradient descent on the squared distance to these totals fits the rates, which
+stay between zero and a maximum.
 
 A round needs one sum per domain over a narrow table.  A document's rate
 follows from its probabilities and the sums of earlier rounds, so no state per
@@ -29,7 +31,7 @@ FEATURES = 4096
 ROUNDS = 40
 TOLERANCE = 0.002
 
-# Share of the training tokens that each domain of the labelled documents should supply.
+# Share of the training tokens that good text should supply, and the most that poor and toxic text may.
 TARGET_SHARES = {"good": 0.90, "poor": 0.09, "toxic": 0.01}
 
 
@@ -82,19 +84,23 @@ def memberships(docs: DataFrame, model: PipelineModel | None, domains: list[str]
     return scored.select("id", tokens, F.array(*[p[place[d]] if d in place else F.lit(0.0) for d in domains]).alias("p"))
 
 
-def fit_rates(members: DataFrame, totals: list[float], max_rate: float, rounds: int = ROUNDS,
+def fit_rates(members: DataFrame, shares: list[float], wanted: int, max_rate: float, rounds: int = ROUNDS,
               tolerance: float = TOLERANCE) -> Column:
-    """The rate of each row of (tokens, p), as an expression, for expected domain totals near ``totals``.
+    """The rate of each row of (tokens, p), as an expression, that keeps the ``wanted`` domain and limits the others.
 
-    Descends until every total is within ``tolerance`` of all tokens from its
-    target, or stops after ``rounds`` at the closest rates so far, which happens
-    when no rates between zero and ``max_rate`` reach the targets.
+    The mixture is as large as the wanted domain makes it at its full rate.
+    Descends until no other domain exceeds its share of that size by more than
+    ``tolerance`` of all tokens, or stops after ``rounds`` at the closest rates
+    so far, which happens when the domains can't be told apart well enough.
     """
-    k = len(totals)
+    k = len(shares)
     spent = lambda rate: members.agg(*[F.sum(F.col("tokens") * F.col("p")[i] * rate) for i in range(k)]).first()
     steps: list[list[float]] = []
-    start = F.lit(1.0)
+    start = F.lit(float(max_rate))
     now = [x or 0.0 for x in spent(start)]
+    if not now[wanted]:
+        return F.lit(1.0)
+    totals = [share * now[wanted] / shares[wanted] for share in shares]
     scale, everything = [max(x, 1.0) for x in now], max(1.0, sum(now))
 
     def rate_after(steps: list[list[float]]) -> Column:
@@ -107,28 +113,31 @@ def fit_rates(members: DataFrame, totals: list[float], max_rate: float, rounds:
 
     best = (float("inf"), 0)
     for n in range(rounds + 1):
-        gap = max(abs(a - b) for a, b in zip(now, totals)) / everything
-        best = min(best, (gap, n))
-        if gap <= tolerance or n == rounds:
+        off = [a - b if i == wanted else max(0.0, a - b) for i, (a, b) in enumerate(zip(now, totals))]
+        if all(x <= tolerance * everything for x in off):
+            return rate_after(steps)
+        best = min(best, (max(map(abs, off)) / everything, n))
+        if n == rounds:
             break
-        steps.append([(a - b) / s for a, b, s in zip(now, totals, scale)])
+        steps.append([x / s for x, s in zip(off, scale)])
         now = [x or 0.0 for x in spent(rate_after(steps))]
     return rate_after(steps[:best[1]])
 
 
 def mixture_rates(docs: DataFrame, labels: DataFrame, shares: dict[str, float], id: str = "doc_id", text: str = "text",
-                  max_rate: float = 1.0) -> DataFrame:
+                  wanted: str = "good", max_rate: float = 1.0) -> DataFrame:
     """(id, tokens, membership, rate, copies): how often each document enters the mixture.
 
-    ``labels`` has (id, domain).  The mixture is as large as the scarcest domain
-    allows at its full rate, so a domain that is already too rare is kept whole
-    and the others are thinned.  ``copies`` turns the rate into a whole number:
+    ``labels`` has (id, domain).  The ``wanted`` domain is kept and the others are
+    thinned to their shares; one that is rarer than its share stays whole and
+    takes nothing from the wanted text.  ``copies`` turns the rate into a whole number:
     its integer part, plus one with the probability of the rest, drawn from a
     hash of the id.
 
     Null and empty texts have no tokens; they follow their memberships like
     others.  Null ids and repeated rows are kept; rows with the same id and text
-    get the same copies.  Without usable labels all documents keep the rate 1.
+    get the same copies.  Without usable labels, or without any of the wanted
+    text, all documents keep the rate 1.
     """
     domains = sorted(shares)
     shared_dir(docs.sparkSession)
@@ -136,10 +145,7 @@ def mixture_rates(docs: DataFrame, labels: DataFrame, shares: dict[str, float],
     members = memberships(docs, model, domains, id, text).checkpoint()
     rate = F.lit(1.0)
     if model is not None:
-        have = members.agg(*[F.sum(F.col("tokens") * F.col("p")[i]) for i in range(len(domains))]).first()
-        size = min(((h or 0.0) * max_rate / shares[d] for h, d in zip(have, domains) if shares[d] > 0), default=0.0)
-        if size > 0:
-            rate = fit_rates(members, [shares[d] * size for d in domains], max_rate)
+        rate = fit_rates(members, [shares[d] for d in domains], domains.index(wanted), max_rate)
     draw = F.pmod(F.xxhash64(F.lit("mixture"), "id"), F.lit(1 << 30)) / float(1 << 30)
     membership = F.map_from_arrays(F.array(*map(F.lit, domains)), "p").alias("membership")
     return (members.withColumn("rate", rate)

@@ -182,17 +182,36 @@ def test_language_on_held_out_documents(spark, sf001):
 
 
 def test_mixture_meets_targets(spark, sf001, docs, nothing):
-    rates = mixing.document_mixture(spark, sf001).cache()
-    total = rates.agg(F.sum(F.expr("tokens * rate"))).first()[0]
-    for domain, share in mixing.TARGET_SHARES.items():
-        got = rates.agg(F.sum(F.expr(f"tokens * rate * membership['{domain}']"))).first()[0] / total
-        assert abs(got - share) < 0.01
-    assert rates.where("rate < 0 OR rate > 1 OR copies NOT IN (0, 1)").count() == 0
+    def tokens(rates, rate, domain):
+        return rates.agg(F.sum(F.expr(f"tokens * {rate} * membership['{domain}']"))).first()[0]
+
     labels = mixing.labelled_domains(spark, sf001)
+    # There is more poor and toxic text than these shares, so they are filled.
+    filled = {"good": 0.95, "poor": 0.04, "toxic": 0.01}
+    plenty = mixing.mixture_rates(spark.read.parquet(f"{sf001}/documents.parquet"), labels, filled)
+    for rates, shares in ((plenty, filled), (mixing.document_mixture(spark, sf001), mixing.TARGET_SHARES)):
+        rates = rates.cache()
+        got = {d: tokens(rates, "rate", d) for d in shares}
+        for domain, share in shares.items():
+            off = got[domain] / sum(got.values()) - share
+            assert abs(off) < 0.01 if shares is filled else off < 0.01 or domain == "good"
+        assert got["good"] > 0.98 * tokens(rates, "1", "good")
+        assert rates.where("rate < 0 OR rate > 1 OR copies NOT IN (0, 1)").count() == 0
     assert mixing.mix(docs, labels.where("false"), mixing.TARGET_SHARES).count() == len(TEXTS)
     assert mixing.mixture_rates(nothing, labels, mixing.TARGET_SHARES).count() == 0
 
 
+def test_mixture_keeps_good_text_of_clean_corpora(spark):
+    # Made-up texts: each domain has words of its own.
+    kinds = ["toxic"] + ["poor"] * 3 + ["good"] * 396
+    rows = spark.createDataFrame([(i, f"{k} {k}ish {k}ly w{i % 7}", k) for i, k in enumerate(kinds)],
+                                 "doc_id int, text string, domain string")
+    for labels in (rows, rows.where("domain != 'toxic'")):
+        rates = mixing.mixture_rates(rows, labels.select("doc_id", "domain"), mixing.TARGET_SHARES)
+        kept = {r["doc_id"] for r in rates.where("copies = 1").collect()}
+        assert kept >= {i for i, k in enumerate(kinds) if k == "good"}
+
+
 def test_licences_by_sentence_and_order(spark, nothing):
     bsd = [s for name in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse") for s in licenses.SENTENCES[name]]
     texts = {

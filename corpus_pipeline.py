@@ -20,14 +20,8 @@ LEAST_LANGUAGE_SHARE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters and documents in which no learned language prevails.
-
-    Null ids are kept or dropped together: they are judged as one document.
-    """
-    found = language.identify(docs, language.train(docs))
-    rejected = (found.where((found.lang_pred == language.UNKNOWN) | (found.score < LEAST_LANGUAGE_SHARE))
-                .selectExpr("doc_id AS rejected_id").distinct())
-    return docs.join(rejected, docs.doc_id.eqNullSafe(rejected.rejected_id), "left_anti")
+    """Drops documents without letters and documents in which no learned language prevails."""
+    return language.keep_known(docs, language.train(docs), least_share=LEAST_LANGUAGE_SHARE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

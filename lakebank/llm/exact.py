@@ -22,6 +22,12 @@ def fold_ascii_case(text: Column) -> Column:
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
 
 
+def row_key(id: Column, text: Column) -> Column:
+    """A digest of a row's id and text, never null; only rows that agree in both share it."""
+    part = lambda c: F.coalesce(F.sha2(c.cast("string").cast("binary"), 256), F.lit(""))
+    return F.unhex(F.md5(F.concat_ws(" ", part(id), part(text))))
+
+
 def exact_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", keep: str = "smallest") -> DataFrame:
     """(id, keep_id, group_size, kept, text_sha256) for every row of ``docs``.
 

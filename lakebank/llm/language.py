@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakebank.llm.words import Words, slices, split, text_bytes
 
@@ -208,9 +209,20 @@ def identify(docs: DataFrame, model: Model, id: str = "doc_id", text: str = "tex
                      pa.array(score), lists], ["id", "lang_pred", "score", "spans"])
 
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, lang_pred string, score double, "
-                                "spans array<struct<lang: string, first_word: bigint, n_words: bigint>>").withColumnRenamed("id", id)
+    found = T.StructType.fromDDL("lang_pred string, score double, "
+                                 "spans array<struct<lang: string, first_word: bigint, n_words: bigint>>")
+    schema = T.StructType([T.StructField("id", rows.schema["id"].dataType), *found.fields])
+    return rows.mapInArrow(run, schema).withColumnRenamed("id", id)
+
+
+def keep_known(docs: DataFrame, model: Model, text: str = "text", least_share: float = 0.0) -> DataFrame:
+    """The rows of ``docs`` in a known language that has at least ``least_share`` of the letters, with all columns.
+
+    Every row is judged by its own text, whatever its id.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
+    found = identify(rows, model, id="row")
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_share)).select("row.*")
 
 
 def held_out(id: Column) -> Column:

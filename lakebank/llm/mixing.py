@@ -24,6 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakebank.llm.exact import row_key
 from lakebank.session import shared_dir
 
 SAMPLE_DOCUMENTS = 4000
@@ -73,15 +74,15 @@ def _features() -> list:
 
 def memberships(docs: DataFrame, model: PipelineModel | None, domains: list[str], id: str = "doc_id",
                 text: str = "text") -> DataFrame:
-    """(id, tokens, p): word count and probability of each of ``domains``; all equal without a model."""
-    rows = docs.select(F.col(id).alias("id"), words_of(F.col(text)).alias("words"))
+    """(id, key, tokens, p): row key, word count and probability of each of ``domains``; all equal without a model."""
+    rows = docs.select(F.col(id).alias("id"), row_key(F.col(id), F.col(text)).alias("key"), words_of(F.col(text)).alias("words"))
     tokens = F.when(F.col("words")[0] == "", 0).otherwise(F.size("words")).cast("long").alias("tokens")
     if model is None:
-        return rows.select("id", tokens, F.array(*[F.lit(1.0 / len(domains))] * len(domains)).alias("p"))
+        return rows.select("id", "key", tokens, F.array(*[F.lit(1.0 / len(domains))] * len(domains)).alias("p"))
     place = {name: i for i, name in enumerate(model.stages[0].labels)}
     scored = reduce(lambda df, stage: stage.transform(df), model.stages[1:], rows)
     p = vector_to_array("probability")
-    return scored.select("id", tokens, F.array(*[p[place[d]] if d in place else F.lit(0.0) for d in domains]).alias("p"))
+    return scored.select("id", "key", tokens, F.array(*[p[place[d]] if d in place else F.lit(0.0) for d in domains]).alias("p"))
 
 
 def fit_rates(members: DataFrame, shares: list[float], wanted: int, max_rate: float, rounds: int = ROUNDS,
@@ -139,6 +140,14 @@ def mixture_rates(docs: DataFrame, labels: DataFrame, shares: dict[str, float],
     get the same copies.  Without usable labels, or without any of the wanted
     text, all documents keep the rate 1.
     """
+    membership = F.map_from_arrays(F.array(*map(F.lit, sorted(shares))), "p").alias("membership")
+    return _mixture(docs, labels, shares, id, text, wanted, max_rate).select(
+        F.col("id").alias(id), "tokens", membership, "rate", "copies")
+
+
+def _mixture(docs: DataFrame, labels: DataFrame, shares: dict[str, float], id: str, text: str, wanted: str = "good",
+             max_rate: float = 1.0) -> DataFrame:
+    """(id, key, tokens, p, rate, copies) for :func:`mixture_rates`; rows without an id draw by their key."""
     domains = sorted(shares)
     shared_dir(docs.sparkSession)
     model = train(docs, labels, domains, id, text)
@@ -146,17 +155,18 @@ def mixture_rates(docs: DataFrame, labels: DataFrame, shares: dict[str, float],
     rate = F.lit(1.0)
     if model is not None:
         rate = fit_rates(members, [shares[d] for d in domains], domains.index(wanted), max_rate)
-    draw = F.pmod(F.xxhash64(F.lit("mixture"), "id"), F.lit(1 << 30)) / float(1 << 30)
-    membership = F.map_from_arrays(F.array(*map(F.lit, domains)), "p").alias("membership")
-    return (members.withColumn("rate", rate)
-            .select(F.col("id").alias(id), "tokens", membership, "rate", F.floor(F.col("rate") + draw).cast("int").alias("copies")))
+    lone = F.when(F.col("id").isNull(), F.col("key"))
+    draw = F.pmod(F.xxhash64(F.lit("mixture"), "id", lone), F.lit(1 << 30)) / float(1 << 30)
+    return members.withColumn("rate", rate).withColumn("copies", F.floor(F.col("rate") + draw).cast("int"))
 
 
 def mix(docs: DataFrame, labels: DataFrame, shares: dict[str, float], id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents of the mixture, with the columns of ``docs``; each enters at most once."""
-    rates = mixture_rates(docs, labels, shares, id, text)
-    dropped = rates.where("copies = 0").select(F.col(id).alias("__dropped_id")).distinct()
-    return docs.join(dropped, docs[id].eqNullSafe(dropped["__dropped_id"]), "left_anti")
+    """The documents of the mixture, with the columns of ``docs``; each enters at most once.
+
+    Rows are matched by id and text, so texts that share an id, or have none, are judged one by one.
+    """
+    dropped = _mixture(docs, labels, shares, id, text).where("copies = 0").select(F.col("key").alias("__key")).distinct()
+    return docs.withColumn("__key", row_key(F.col(id), F.col(text))).join(dropped, "__key", "left_anti").drop("__key")
 
 
 def labelled_domains(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from lakebank.llm import mixing
 
 
 def test_stages(spark, sf0001):
@@ -18,6 +19,26 @@ def test_stages(spark, sf0001):
     assert packed.select("doc_id").distinct().count() == counts[-1]
 
 
+def test_documents_that_share_an_id_are_judged_one_by_one(spark, sf0001):
+    first = spark.read.parquet(f"{sf0001}/documents.parquet")
+    for same in ("CAST(NULL AS BIGINT)", "CAST(7 AS BIGINT)"):
+        clean = first.limit(40).selectExpr(f"{same} AS doc_id", "text", "lang", "source", "n_chars")
+        blank = clean.limit(1).selectExpr("doc_id", "'12 !' AS text", "lang", "source", "n_chars")
+        kept = corpus_pipeline.keep_known_languages(spark, first.union(clean).union(blank), sf0001)
+        assert kept.count() == first.count() + 40 and kept.where("text = '12 !'").count() == 0
+
+
+def test_mixing_judges_documents_without_an_id_one_by_one(spark):
+    # Made-up texts: each domain has words of its own.
+    kinds = ["toxic"] * 40 + ["good"] * 60
+    rows = spark.createDataFrame([(i, f"{k} {k}ish {k}ly w{i}", k) for i, k in enumerate(kinds)],
+                                 "doc_id int, text string, domain string")
+    docs = rows.select("doc_id", "text").union(rows.selectExpr("NULL", "concat(text, ' x')"))
+    kept = mixing.mix(docs, rows.select("doc_id", "domain"), mixing.TARGET_SHARES).where("doc_id IS NULL")
+    good = kept.where("text LIKE 'good%'").count()
+    assert good >= 57 and kept.count() - good < 10
+
+
 def test_no_documents(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").where("false")
     for _, stage in corpus_pipeline.STAGES:

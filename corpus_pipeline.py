@@ -15,13 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from lakebank.llm import exact, language, mixing, packing, simhash
 from lakebank.session import run_dir
 
-# A document is rejected if no language has at least this share of its letters.
-LEAST_LANGUAGE_SHARE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without letters and documents in which no learned language prevails."""
-    return language.keep_known(docs, language.train(docs), least_share=LEAST_LANGUAGE_SHARE)
+    """Drops documents without letters; texts in several languages stay."""
+    return language.keep_known(docs, language.train(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

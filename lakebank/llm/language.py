@@ -215,14 +215,14 @@ def identify(docs: DataFrame, model: Model, id: str = "doc_id", text: str = "tex
     return rows.mapInArrow(run, schema).withColumnRenamed("id", id)
 
 
-def keep_known(docs: DataFrame, model: Model, text: str = "text", least_share: float = 0.0) -> DataFrame:
-    """The rows of ``docs`` in a known language that has at least ``least_share`` of the letters, with all columns.
+def keep_known(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` in one or more known languages, with all columns.
 
     Every row is judged by its own text, whatever its id.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
     found = identify(rows, model, id="row")
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_share)).select("row.*")
+    return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
 
 
 def held_out(id: Column) -> Column:

@@ -28,6 +28,14 @@ def test_documents_that_share_an_id_are_judged_one_by_one(spark, sf0001):
         assert kept.count() == first.count() + 40 and kept.where("text = '12 !'").count() == 0
 
 
+def test_texts_in_three_languages_stay(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    texts = [docs.where(f"lang = '{x}' AND length(text) > 400").orderBy("doc_id").first()["text"][:400] for x in ("en", "de", "fr")]
+    mixed = spark.createDataFrame([(-1, "\n".join(texts), None, None, 1200)], docs.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(mixed), sf0001)
+    assert kept.where("doc_id = -1").count() == 1
+
+
 def test_mixing_judges_documents_without_an_id_one_by_one(spark):
     # Made-up texts: each domain has words of its own.
     kinds = ["toxic"] * 40 + ["good"] * 60

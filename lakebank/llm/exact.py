@@ -52,9 +52,19 @@ def exact_groups(docs: DataFrame, id: str = "doc_id", text: str = "text", keep:
 
 
 def drop_exact_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", keep: str = "smallest") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    kept = exact_groups(docs, id, text, keep).where("kept").select(F.col(id).alias("__kept_id")).distinct()
-    return docs.join(kept, docs[id].eqNullSafe(kept["__kept_id"]), "left_semi")
+    """One row of ``docs`` for each distinct text, with all its columns.
+
+    Texts are equal as in :func:`exact_groups`.  A row without an id stays only
+    if no equal text has one; of rows with the same id, or with none, one stays.
+    """
+    if keep not in ("smallest", "largest"):
+        raise ValueError(f"keep is 'smallest' or 'largest', not {keep!r}")
+    body = fold_ascii_case(F.coalesce(F.col(text), F.lit("")))
+    rows = docs.select(F.struct("*").alias("row"), F.unhex(F.md5(body)).alias("hash"), F.unhex(F.sha2(body, 256)).alias("sha256"),
+                       F.struct(F.col(id).isNull() if keep == "smallest" else F.col(id).isNotNull(), F.col(id),
+                                row_key(F.col(id), F.col(text))).alias("rank"))
+    chosen = F.min_by("row", "rank") if keep == "smallest" else F.max_by("row", "rank")
+    return rows.groupBy("hash", "sha256").agg(chosen.alias("row")).select("row.*")
 
 
 def document_copies(spark: SparkSession, root: str) -> DataFrame:

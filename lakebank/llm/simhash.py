@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakebank.llm.exact import row_key
 from lakebank.llm.words import slices
 from lakebank.operators.graph import connected_components
 from lakebank.session import shared_dir
@@ -252,10 +253,17 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle
 
 def drop_near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 4,
                      max_bits: int = 4) -> DataFrame:
-    """The rows of ``docs`` that name their group of near copies (and rows without an id), with all columns."""
-    groups = near_copies(docs, id, text, shingle, max_bits)
-    dropped = groups.where(F.col(id) != F.col("component_id")).select(F.col(id).alias("__dropped_id")).distinct()
-    return docs.join(dropped, docs[id] == dropped["__dropped_id"], "left_anti")
+    """One row of ``docs`` for each group of near copies, with all its columns.
+
+    The smallest id stays, and a row without an id only if its group has none.
+    Rows that agree in id and text are one document.
+    """
+    key = row_key(F.col(id), F.col(text))
+    ranked = docs.select(F.struct(F.col(id).isNull().alias("lone"), F.col(id).alias("id"), key.alias("key")).alias("rank"),
+                         F.col(text).alias("text"))
+    kept = near_copies(ranked, "rank", "text", shingle, max_bits).select(F.col("component_id.key").alias("__key")).distinct()
+    # The join leaves rows of one key together, so dropping repeated ones moves nothing again.
+    return docs.withColumn("__key", key).join(kept, "__key", "left_semi").dropDuplicates(["__key"]).drop("__key")
 
 
 def document_near_copies(spark: SparkSession, root: str) -> DataFrame:

@@ -36,6 +36,16 @@ def test_texts_in_three_languages_stay(spark, sf0001):
     assert kept.where("doc_id = -1").count() == 1
 
 
+def test_one_row_of_repeated_and_nameless_copies_stays(spark, sf0001):
+    text, lone = " ".join(f"w{i}" for i in range(80)), " ".join(f"v{i}" for i in range(80))
+    rows = [(5, text), (5, text), (None, text), (6, text.upper()), (None, lone), (None, lone), (None, lone), (9, "other words"),
+            (9, "and a second text of this id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    expected = sorted([(5, text), (None, lone), *rows[-2:]], key=repr)
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        assert sorted(map(tuple, stage(spark, docs, sf0001).collect()), key=repr) == expected
+
+
 def test_mixing_judges_documents_without_an_id_one_by_one(spark):
     # Made-up texts: each domain has words of its own.
     kinds = ["toxic"] * 40 + ["good"] * 60

@@ -20,6 +20,11 @@ def uniform(seed: int, column: str, key: Column) -> Column:
     return F.conv(F.substring(h, 1, 8), 16, 10).cast("double") / float(2 ** 32)
 
 
+def chosen(digest: Column, share) -> Column:
+    """True for about ``share`` of all rows, given a uniform signed 64-bit ``digest`` of each; for all from 1 on."""
+    return digest.cast("double") < (share - F.lit(0.5)) * float(2 ** 64)
+
+
 def draw_int(seed: int, column: str, key: Column, lo, hi) -> Column:
     """A uniform integer in [lo, hi], bounds included; bounds may be columns."""
     lo_c = lo if isinstance(lo, Column) else F.lit(lo)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakebank.functions.draws import chosen
 from lakebank.llm.words import Words, slices, split, text_bytes
 
 UNKNOWN = "und"
@@ -81,15 +82,16 @@ def _scripts(words: Words) -> np.ndarray:
 
 def train(docs: DataFrame, text: str = "text", lang: str = "lang", id: str = "doc_id",
           sample_documents: int = SAMPLE_DOCUMENTS) -> Model:
-    """Learns n-gram and script frequencies per language from about ``sample_documents`` labelled rows.
+    """Learns n-gram and script frequencies from about ``sample_documents`` labelled rows of each language.
 
-    The sample is chosen by a hash of the id, so it doesn't depend on how rows
-    are stored.  N-grams are counted on the executors; the driver receives one
+    Languages with fewer rows are learned from all of them.  The sample is
+    chosen by a hash of the id (of the text if there is none), so it doesn't
+    depend on how rows are stored.  N-grams are counted on the executors; the driver receives one
     count per language and bucket.  Rows without text or label are left out.
     """
     rows = docs.where(F.col(text).isNotNull() & F.col(lang).isNotNull()).select(
-        F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"), F.xxhash64(F.col(id)).alias("draw"))
-    share = min(1.0, sample_documents / max(1, rows.select("lang").count()))
+        F.col(lang).cast("string").alias("lang"), F.col(text).alias("text"), F.xxhash64(F.col(id), F.when(F.col(id).isNull(), F.col(text))).alias("draw"))
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,8 +110,8 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", id: str = "do
                 yield pa.RecordBatch.from_arrays([pa.array(names[lang_of]), pa.array(bucket), pa.array(n)],
                                                  ["lang", "bucket", "n"])
 
-    chosen = rows.where(F.pmod("draw", F.lit(1 << 20)) < int(share * (1 << 20)))
-    counts = (chosen.select("lang", "text").mapInArrow(count, "lang string, bucket long, n long")
+    sample = rows.join(F.broadcast(sizes), "lang").where(chosen(F.col("draw"), sample_documents / F.col("size")))
+    counts = (sample.select("lang", "text").mapInArrow(count, "lang string, bucket long, n long")
               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counts["lang"].unique())
     table = np.zeros((BUCKETS + len(SCRIPTS), len(languages)))
@@ -142,18 +144,19 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarr
     order = np.argsort(-counts, kind="stable")
     begin, counts = first[:-1][order], counts[order]
     active = np.searchsorted(-counts, -np.arange(1, (counts[0] if len(counts) else 0) + 1), side="right")
-    came = np.empty(scores.shape, np.uint8)
+    number = np.min_scalar_type(scores.shape[1])
+    came = np.empty(scores.shape, number)
     value = np.zeros((len(counts), scores.shape[1]), np.float32)
-    own = np.arange(scores.shape[1], dtype=np.uint8)
+    own = np.arange(scores.shape[1], dtype=number)
     for t, n in enumerate(active):
         v = value[:n]
         top = v.argmax(axis=1)
         change = v[np.arange(n), top][:, None] - np.float32(penalty)
         switch = change > v
-        came[begin[:n] + t] = np.where(switch, top[:, None].astype(np.uint8), own)
+        came[begin[:n] + t] = np.where(switch, top[:, None].astype(number), own)
         value[:n] = np.where(switch, change, v) + scores[begin[:n] + t]
-    path = np.empty(len(scores), np.uint8)
-    state = value.argmax(axis=1).astype(np.uint8)
+    path = np.empty(len(scores), number)
+    state = value.argmax(axis=1).astype(number)
     for t in range(len(active) - 1, -1, -1):
         at = begin[:active[t]] + t
         path[at] = state[:active[t]]

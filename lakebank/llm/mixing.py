@@ -24,6 +24,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakebank.functions.draws import chosen
 from lakebank.llm.exact import row_key
 from lakebank.session import shared_dir
 
@@ -47,21 +48,22 @@ def words_of(text: Column) -> Column:
 
 def train(docs: DataFrame, labels: DataFrame, domains: list[str], id: str = "doc_id", text: str = "text",
           sample_documents: int = SAMPLE_DOCUMENTS) -> PipelineModel | None:
-    """Logistic regression on hashed word frequencies, fitted on about ``sample_documents`` rows of (id, domain).
+    """Logistic regression on hashed word frequencies, fitted on about ``sample_documents`` rows of (id, domain) of each domain.
 
-    The sample is chosen by a hash of the id.  Without labelled documents of two domains there is no model.
+    The sample is chosen by a hash of the id.  Its rows weigh as much as the rows
+    that they stand for, so rare domains stay rare.  Without labelled documents of two domains there is no model.
     """
     known = labels.where(F.col("domain").isin(domains)).select(F.col(id).alias("__id"), "domain").dropDuplicates(["__id"])
-    share = min(1.0, sample_documents / max(1, known.count()))
-    known = known.where(F.pmod(F.xxhash64("__id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sizes = known.groupBy("domain").agg(F.greatest(F.lit(1.0), F.count(F.lit(1)) / sample_documents).alias("weight"))
+    known = known.join(F.broadcast(sizes), "domain").where(chosen(F.xxhash64("__id"), 1 / F.col("weight")))
     rows = (docs.select(F.col(id).alias("__id"), F.col(text).alias("text")).join(known, "__id")
-            .select("domain", words_of(F.col("text")).alias("words")).persist())
+            .select("domain", "weight", words_of(F.col("text")).alias("words")).persist())
     try:
         found = rows.select("domain").distinct().count()
         if found < 2:
             return None
         stages = [StringIndexer(inputCol="domain", outputCol="label", stringOrderType="alphabetAsc"), *_features(),
-                  LogisticRegression(featuresCol="unit", maxIter=30, regParam=1e-4, family="multinomial")]
+                  LogisticRegression(featuresCol="unit", weightCol="weight", maxIter=30, regParam=1e-4, family="multinomial")]
         return Pipeline(stages=stages).fit(rows)
     finally:
         rows.unpersist()

@@ -181,6 +181,19 @@ def test_language_on_held_out_documents(spark, sf001):
     assert len(rows) > 100 and np.mean([a == b for a, b in rows]) >= 0.98
 
 
+def test_rare_languages_and_domains_are_learned(spark):
+    # Made-up texts: each group has words of its own.
+    rows = spark.range(3000).selectExpr("id AS doc_id", "if(id % 1000 = 7, 'rare', 'common') AS lang",
+                                        "concat(lang, 'ish ', lang, 'ly w', id) AS text").withColumn("domain", F.col("lang"))
+    assert language.train(rows, sample_documents=50).languages == ["common", "rare"]
+    nameless = rows.withColumn("doc_id", F.lit(None).cast("long"))
+    assert language.train(nameless, sample_documents=50).languages == ["common", "rare"]
+    domains = ["common", "rare"]
+    model = mixing.train(rows, rows.select("doc_id", "domain"), domains, sample_documents=50)
+    rare = mixing.memberships(rows, model, domains).agg(F.sum(F.col("p")[1])).first()[0]
+    assert 2 < rare < 6
+
+
 def test_mixture_meets_targets(spark, sf001, docs, nothing):
     def tokens(rates, rate, domain):
         return rates.agg(F.sum(F.expr(f"tokens * {rate} * membership['{domain}']"))).first()[0]

@@ -37,9 +37,9 @@ def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs what is left into sequences of 1024 tokens."""
+    """Packs what is left into sequences of 1024 tokens; ``ids`` holds the token ids of each piece."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return packing.pack_documents(docs, tokenizer, with_ids=False)
+    return packing.pack_documents(docs, tokenizer)
 
 
 STAGES = [

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from tokenizers import Tokenizer
 from lakebank.llm.words import slices
 
 SHARD_PIECES = 250_000
+# Bound on the token ids of a shard when they are carried along; ids take four bytes.
+SHARD_BYTES = 512 << 20
 PIECE_FIELDS = "piece int, start long, length long, ids binary"
 
 # The split pattern of byte-level BPE vocabularies whose file asks for the built-in one.
@@ -181,19 +184,26 @@ def pack(pieces: DataFrame, shards: int, keys: tuple[str, ...], max_tokens: int
 
     def fill(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        table = table.drop_columns(["shard"]).sort_by([(k, "ascending") for k in keys])
-        sequence, offset = best_fit(table.column("length").to_numpy().astype(np.int64), max_tokens, max_documents,
-                                    max_attention, weights)
+        table = table.drop_columns(["shard"])
+        # Only lengths are put in order: token ids would double the memory.
+        order = pc.sort_indices(table.select(list(keys)), sort_keys=[(k, "ascending") for k in keys]).to_numpy()
+        lengths = table.column("length").to_numpy().astype(np.int64)[order]
+        sequence, offset = np.empty_like(lengths), np.empty_like(lengths)
+        sequence[order], offset[order] = best_fit(lengths, max_tokens, max_documents, max_attention, weights)
         return table.append_column("sequence_id", pa.array(sequence * shards + shard)).append_column("offset", pa.array(offset))
 
     return (pieces.withColumn("shard", F.pmod(F.xxhash64(*keys), F.lit(shards)).cast("long"))
             .groupBy("shard").applyInArrow(fill, schema))
 
 
-def shard_count(docs: DataFrame, text: str = "text", max_tokens: int = 1024) -> int:
-    """Enough shards that none holds many more than ``SHARD_PIECES`` pieces (a token has at least one byte)."""
+def shard_count(docs: DataFrame, text: str = "text", max_tokens: int = 1024, with_ids: bool = False) -> int:
+    """Enough shards that none holds many more than ``SHARD_PIECES`` pieces (a token has at least one byte).
+
+    With token ids, a shard also holds no more than about ``SHARD_BYTES`` of them.
+    """
     n, size = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length(text))).first()
-    return 1 + int(n + (size or 0) // max_tokens) // SHARD_PIECES
+    pieces, tokens = n + (size or 0) // max_tokens, n + (size or 0)
+    return 1 + max(pieces // SHARD_PIECES, 4 * tokens // SHARD_BYTES if with_ids else 0)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: str = "text", max_tokens: int = 1024,
@@ -207,7 +217,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, id: str = "doc_id", text: st
     columns = [id, "piece", "start", "length", "ids_crc32", "sequence_id", "offset"] + ["ids"] * with_ids
     if not with_ids:
         pieces = pieces.drop("ids")
-    packed = pack(pieces, shard_count(docs, text, max_tokens), (id, "piece"), max_tokens, max_tokens, max_tokens**2)
+    packed = pack(pieces, shard_count(docs, text, max_tokens, with_ids), (id, "piece"), max_tokens, max_tokens, max_tokens**2)
     return packed.select(columns)
 
 

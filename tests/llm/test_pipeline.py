@@ -17,6 +17,7 @@ def test_stages(spark, sf0001):
     assert counts == sorted(counts, reverse=True) and counts[-1] > 0.5 * counts[0]
     packed = corpus_pipeline.pack_sequences(spark, docs, sf0001)
     assert packed.select("doc_id").distinct().count() == counts[-1]
+    assert packed.where("length > 0 AND octet_length(ids) = 4 * length AND crc32(ids) = ids_crc32").count() == packed.count()
 
 
 def test_documents_that_share_an_id_are_judged_one_by_one(spark, sf0001):

@@ -14,7 +14,7 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Identifier and wording of sentences that licences and licence notices consist of.
+# Identifier and wording of sentences that licences and licence notices consist of, cut where SENTENCE_END cuts texts.
 SENTENCES = {
     "mit-name": ["MIT License", "The MIT License", "The MIT License (MIT)"],
     "mit-notice": ["Released under the MIT License", "Licensed under the MIT License",
@@ -44,23 +44,28 @@ SENTENCES = {
         "products derived from this software without specific prior written permission"],
     "apache-notice": ["Licensed under the Apache License, Version 2.0", "Released under the Apache License, Version 2.0",
                       'Licensed under the Apache License, Version 2.0 (the "License")'],
-    "apache-name": ["Apache License Version 2.0, January 2004"],
+    "apache-name": ["Apache License Version 2.0, January 2004",
+                    "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+                    "Apache License Version 2.0, January 2004 https://www.apache.org/licenses/"],
     "gpl3-notice": ["This work is licensed under the GNU General Public License, version 3",
                     "Licensed under the GNU General Public License, version 3"],
-    "gpl-free": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-        "later version"],
-    "gpl2-free": [
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any "
-        "later version"],
+    "gpl-free": ["This program is free software"],
+    "gpl3-terms": [
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
+        "Free Software Foundation, either version 3 of the License, or (at your option) any later version"],
+    "gpl-terms": [
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the "
+        "Free Software Foundation"],
+    "gpl2-version": ["either version 2 of the License, or (at your option) any later version"],
+    "gpl3-version": ["either version 3 of the License, or (at your option) any later version"],
     "mpl2-notice": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "cc-by-nc-notice": ["Licensed under CC BY-NC 4.0", "This work is licensed under CC BY-NC 4.0"],
+    "cc-by-nc-notice": ["Licensed under CC BY-NC 4.0", "This work is licensed under CC BY-NC 4.0",
+                        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "cc-by-notice": ["Licensed under CC BY 4.0", "This work is licensed under CC BY 4.0",
                      "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "cc-by-sa-notice": ["Licensed under CC BY-SA 4.0", "This work is licensed under CC BY-SA 4.0"],
+    "cc-by-sa-notice": ["Licensed under CC BY-SA 4.0", "This work is licensed under CC BY-SA 4.0",
+                       "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
     "spdx-mit": ["SPDX-License-Identifier: MIT"],
     "spdx-apache": ["SPDX-License-Identifier: Apache-2.0"],
     "spdx-gpl3": ["SPDX-License-Identifier: GPL-3.0-only", "SPDX-License-Identifier: GPL-3.0-or-later"],
@@ -73,16 +78,18 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("Apache-2.0", ["apache-notice"]), ("Apache-2.0", ["apache-name"]), ("Apache-2.0", ["spdx-apache"]),
-    ("GPL-3.0", ["gpl3-notice"]), ("GPL-3.0", ["gpl-free"]), ("GPL-3.0", ["spdx-gpl3"]),
-    ("GPL-2.0", ["gpl2-free"]), ("MPL-2.0", ["mpl2-notice"]),
+    ("GPL-3.0", ["gpl3-notice"]), ("GPL-3.0", ["gpl-free", "gpl3-terms"]),
+    ("GPL-3.0", ["gpl-free", "gpl-terms", "gpl3-version"]), ("GPL-3.0", ["spdx-gpl3"]),
+    ("GPL-2.0", ["gpl-free", "gpl-terms", "gpl2-version"]), ("MPL-2.0", ["mpl2-notice"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]), ("CC-BY-4.0", ["cc-by-notice"]), ("CC-BY-SA-4.0", ["cc-by-sa-notice"]),
 ]
 
 # A licence whose rule holds all of another's sentences replaces it.
 REPLACES = {"BSD-3-Clause": "BSD-2-Clause"}
 
-# A sentence ends at a blank line or at punctuation before white space; a notice often has a line of its own.
-SENTENCE_END = r"(?<=[.;:!?])\s+|\n\s*\n"
+# A sentence ends at a blank line or at punctuation before white space, but not after the "v." of a version; a notice
+# often has a line of its own.
+SENTENCE_END = r"(?<=[.;:!?])(?<!\sv\.)\s+|\n\s*\n"
 LINE_END = r"\n"
 
 # Every known sentence has one of these words, so texts without them need no cutting.

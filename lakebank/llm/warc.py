@@ -282,12 +282,12 @@ def archive_records(pages: DataFrame, least_shared: int = 1000, id: str = "page_
     """Pages as records: of equal payloads of at least ``least_shared`` bytes only one is stored.
 
     The page with the largest id is the response, the others revisit it.
-    Null html is an empty payload; rows without an id can't be archived and are
-    left out.  Rows that repeat an id are records of their own, each with its
+    Null html is an empty payload.  Rows without an id are responses under a UUID
+    made from their url, their digest and a row number.  Rows that repeat an id are records of their own, each with its
     payload.  Other columns are ignored.
     """
     body = F.coalesce(F.col(html).cast("string"), F.lit("")).cast("binary")
-    rows = pages.where(F.col(id).isNotNull()).select(F.col(id).alias("id"), F.col(url).alias("target_uri"), body.alias("payload"))
+    rows = pages.select(F.col(id).alias("id"), F.col(url).alias("target_uri"), body.alias("payload"))
     rows = rows.withColumns({"payload_digest": F.sha1("payload"), "payload_length": F.octet_length("payload").cast("long")})
     slim = rows.where(F.col("payload_length") >= least_shared).select("id", "payload_digest", "payload_length")
     # Grouped by one column and joined by two, both sides are shuffled for the join and a hot payload can be split.
@@ -296,8 +296,10 @@ def archive_records(pages: DataFrame, least_shared: int = 1000, id: str = "page_
                 .select("id", "payload_digest", "kept").distinct())
     name = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))
     again = F.col("kept").isNotNull()
+    digest = F.md5(F.concat_ws(" ", "target_uri", "payload_digest", F.monotonically_increasing_id().cast("string")))
+    own = F.concat(F.lit("urn:uuid:"), F.regexp_replace(digest, "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$", "$1-$2-8$3-a$4-$5"))
     return rows.join(revisits, ["id", "payload_digest"], "left").select(
-        name("id").alias("record_id"), F.when(again, "revisit").otherwise("response").alias("record_type"), "target_uri",
+        F.coalesce(name("id"), own).alias("record_id"), F.when(again, "revisit").otherwise("response").alias("record_type"), "target_uri",
         F.when(again, name("kept")).alias("refers_to"), "payload_digest", "payload_length",
         F.when(~again, F.col("payload")).alias("payload"))
 
@@ -305,13 +307,13 @@ def archive_records(pages: DataFrame, least_shared: int = 1000, id: str = "page_
 def archived_pages(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Writes the pages table to web archives in ``folder`` (else a new shared one) and returns what they hold.
 
-    Sizes and digests of responses are taken from the payloads read back.
+    Pages without an id come back with a null ``page_id``.  Sizes and digests of responses are taken from the payloads read back.
     """
     register(spark)
     folder = folder or run_dir(spark, "warc")
     archive_records(spark.read.parquet(f"{root}/pages.parquet")).write.format("warc").mode("append").save(folder)
     found = spark.read.format("warc").load(folder)
-    number = lambda c: F.regexp_extract(c, r"^urn:page:(-?\d+)$", 1).cast("long")
+    number = lambda c: F.regexp_extract(c, r"^urn:page:(-?\d+)$", 1).try_cast("long")
     stored = F.col("payload").isNotNull()
     return found.select(
         number("record_id").alias("page_id"),

@@ -14,10 +14,14 @@ from lakebank.llm import nearest, urls, warc
 def test_archive_round_trip(spark, scratch):
     same, small = "é" * 600, "tiny"
     pages = {1: same, 2: small, 3: same, 4: None, 5: small, 6: same, 7: "x\r\n\r\n" * 900, 8: ""}
-    rows = spark.createDataFrame([(i, f"http://a.example/{i} b", h, 0) for i, h in pages.items()] + [(None, None, "lost", 0)],
+    rows = spark.createDataFrame([(i, f"http://a.example/{i} b", h, 0) for i, h in pages.items()]
+                                 + [(None, None, "lone", 0)] * 2 + [(None, "http://a.example/", same, 0)],
                                  "page_id long, url string, html string, payload int")
     rows.repartition(3).write.parquet(scratch + "/pages.parquet")
-    got = {r["page_id"]: tuple(r)[1:] for r in warc.archived_pages(spark, scratch, scratch + "/archive").collect()}
+    back = [tuple(r) for r in warc.archived_pages(spark, scratch, scratch + "/archive").collect()]
+    lone = [(None, len(h.encode()), hashlib.sha1(h.encode()).hexdigest(), "response", None) for h in ("lone", "lone", same)]
+    assert sorted(r[1:4] for r in back if r[0] is None) == sorted(r[1:4] for r in lone)
+    got = {r[0]: r[1:] for r in back if r[0] is not None}
     expected = {}
     for i, h in pages.items():
         data = (h or "").encode()
@@ -28,7 +32,8 @@ def test_archive_round_trip(spark, scratch):
     assert "Filter" not in found._jdf.queryExecution().executedPlan().toString().replace("RuntimeFilters", "")
     assert {r["record_id"] for r in found.collect()} == {"urn:page:1", "urn:page:3"}
     bare = spark.read.format("warc").option("payload", "false").load(scratch + "/archive")
-    assert bare.where("payload IS NULL").count() == len(pages)
+    assert bare.where("payload IS NULL").count() == len(pages) + len(lone)
+    assert bare.select("record_id").distinct().count() == len(pages) + len(lone)
 
 
 def test_pages_that_share_an_id_keep_their_payloads(spark):

@@ -30,7 +30,7 @@ from lakebank.llm.words import slices
 
 SHARD_PIECES = 250_000
 # Bound on the token ids of a shard when they are carried along; ids take four bytes.
-SHARD_BYTES = 512 << 20
+SHARD_BYTES = 128 << 20
 PIECE_FIELDS = "piece int, start long, length long, ids binary"
 
 # The split pattern of byte-level BPE vocabularies whose file asks for the built-in one.

@@ -48,13 +48,17 @@ def words_of(text: Column) -> Column:
 
 def train(docs: DataFrame, labels: DataFrame, domains: list[str], id: str = "doc_id", text: str = "text",
           sample_documents: int = SAMPLE_DOCUMENTS) -> PipelineModel | None:
-    """Logistic regression on hashed word frequencies, fitted on about ``sample_documents`` rows of (id, domain) of each domain.
+    """Logistic regression on hashed word frequencies, fitted on about ``sample_documents`` rows of (id, domain).
 
-    The sample is chosen by a hash of the id.  Its rows weigh as much as the rows
+    The sample is chosen by a hash of the id.  A domain supplies as many rows as
+    its share of the labels, but at least a tenth of the sample or all that it
+    has.  Rows weigh as much as the rows
     that they stand for, so rare domains stay rare.  Without labelled documents of two domains there is no model.
     """
     known = labels.where(F.col("domain").isin(domains)).select(F.col(id).alias("__id"), "domain").dropDuplicates(["__id"])
-    sizes = known.groupBy("domain").agg(F.greatest(F.lit(1.0), F.count(F.lit(1)) / sample_documents).alias("weight"))
+    total, size = max(1, known.count()), F.count(F.lit(1))
+    drawn = F.greatest(size * (sample_documents / total), F.lit(sample_documents / 10))
+    sizes = known.groupBy("domain").agg(F.greatest(F.lit(1.0), size / drawn).alias("weight"))
     known = known.join(F.broadcast(sizes), "domain").where(chosen(F.xxhash64("__id"), 1 / F.col("weight")))
     rows = (docs.select(F.col(id).alias("__id"), F.col(text).alias("text")).join(known, "__id")
             .select("domain", "weight", words_of(F.col("text")).alias("words")).persist())

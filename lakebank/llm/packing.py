@@ -58,22 +58,27 @@ class TextTokenizer:
     """Token ids of whole texts for a vocabulary file of the tokenizers library.
 
     Where the file allows it, tiktoken encodes with the same vocabulary, which
-    gives the same ids several times faster; texts that hold an added token's
-    own characters always go through the tokenizers library.
+    gives the same ids several times faster.  Texts that hold an added token's
+    own characters go through the tokenizers library, unless these are to be
+    read as ``plain`` text; so do texts that the split pattern's engine refuses.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = plain
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
-        ranks = merge_ranks(spec)
-        self.fast = ranks and tiktoken.Encoding("fast", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.added = [t["content"] for t in spec["added_tokens"]]
+        self.ranks = merge_ranks(spec)
+        self.fast = self.ranks and tiktoken.Encoding("fast", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+        self.added = [] if plain else [t["content"] for t in spec["added_tokens"]]
 
     def encode(self, text: str) -> np.ndarray:
         if self.fast and not any(t in text for t in self.added):
-            return self.fast.encode_to_numpy(text)
+            try:
+                return self.fast.encode_to_numpy(text)
+            except ValueError:  # white space without end, about a million characters
+                pass
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
     def documents(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:

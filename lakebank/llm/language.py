@@ -14,17 +14,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakebank.functions.draws import chosen
-from lakebank.llm.words import Words, slices, split, text_bytes
+from lakebank.llm.words import SLICE_BYTES, Words, slices, split, text_bytes
 
 UNKNOWN = "und"
 SAMPLE_DOCUMENTS = 5000
 BUCKETS = 1 << 15
 SWITCH_PENALTY = 12.0
+RUN_BYTES = 1 << 20
 FOREIGN_SCRIPT = -50.0
 SCRIPT_SHARE = 0.01
 
@@ -68,6 +70,18 @@ def _buckets(data: np.ndarray) -> np.ndarray:
     return (grams * np.uint32(2654435761)) >> np.uint32(32 - BUCKETS.bit_length() + 1)
 
 
+def _runs(words: Words) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Runs of words of about :data:`RUN_BYTES`: first word, end, places of their letters and the n-gram bucket of each."""
+    a = 0
+    while a < len(words.starts):
+        b = max(a + 1, int(np.searchsorted(words.ends, words.starts[a] + RUN_BYTES, side="right")))
+        low, high = words.starts[a], words.ends[b - 1]
+        # Words lie between bytes that count as blanks, just as both ends of the run do.
+        inside = np.flatnonzero(_LETTERS[words.data[low:high]])
+        yield a, b, inside + low, _buckets(words.data[low:high])[inside].astype(np.int64)
+        a = b
+
+
 def _scripts(words: Words) -> np.ndarray:
     """The row of :data:`SCRIPTS` for each word's first character."""
     at = np.minimum(words.starts[:, None] + np.arange(4), len(words.data) - 1)
@@ -100,15 +114,15 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", id: str = "do
                 words = _words(part.column("text"))
                 if not len(words.starts):
                     continue
-                code = np.repeat(codes, np.diff(words.first))
-                sizes = words.ends - words.starts
-                grams = _buckets(words.data)[_letters_of(words)].astype(np.int64)
-                both = np.concatenate([np.repeat(code, sizes) * (BUCKETS + len(SCRIPTS)) + grams,
-                                       code * (BUCKETS + len(SCRIPTS)) + BUCKETS + _scripts(words)])
-                found, n = np.unique(both, return_counts=True)
-                lang_of, bucket = np.divmod(found, BUCKETS + len(SCRIPTS))
-                yield pa.RecordBatch.from_arrays([pa.array(names[lang_of]), pa.array(bucket), pa.array(n)],
-                                                 ["lang", "bucket", "n"])
+                code, scripts = np.repeat(codes, np.diff(words.first)), _scripts(words)
+                for a, b, inside, grams in _runs(words):
+                    run, sizes = code[a:b], (words.ends - words.starts)[a:b]
+                    both = np.concatenate([np.repeat(run, sizes) * (BUCKETS + len(SCRIPTS)) + grams,
+                                           run * (BUCKETS + len(SCRIPTS)) + BUCKETS + scripts[a:b]])
+                    found, n = np.unique(both, return_counts=True)
+                    lang_of, bucket = np.divmod(found, BUCKETS + len(SCRIPTS))
+                    yield pa.RecordBatch.from_arrays([pa.array(names[lang_of]), pa.array(bucket), pa.array(n)],
+                                                     ["lang", "bucket", "n"])
 
     sample = rows.join(F.broadcast(sizes), "lang").where(chosen(F.col("draw"), sample_documents / F.col("size")))
     counts = (sample.select("lang", "text").mapInArrow(count, "lang string, bucket long, n long")
@@ -121,16 +135,14 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", id: str = "do
                  scripts >= SCRIPT_SHARE * scripts.sum(axis=0))
 
 
-def _letters_of(words: Words) -> np.ndarray:
-    """Marks the bytes that belong to words."""
-    return _LETTERS[words.data]
-
-
 def word_scores(words: Words, model: Model) -> np.ndarray:
-    """(word, language): log likelihoods of whole words, with a handicap for languages of another script."""
-    inside = np.flatnonzero(_letters_of(words))
-    first = np.searchsorted(inside, words.starts)
-    scores = np.add.reduceat(model.scores[_buckets(words.data)[inside]], first, axis=0)
+    """(word, language): log likelihoods of whole words, with a handicap for languages of another script.
+
+    Letters are scored a bounded run at a time, as each takes a number per language.
+    """
+    scores = np.empty((len(words.starts), len(model.languages)), np.float32)
+    for a, b, inside, grams in _runs(words):
+        scores[a:b] = np.add.reduceat(model.scores[grams], np.searchsorted(inside, words.starts[a:b]), axis=0)
     written = model.written[_scripts(words)]
     return scores + np.where(written | ~written.any(axis=1, keepdims=True), 0, FOREIGN_SCRIPT).astype(np.float32)
 
@@ -164,6 +176,55 @@ def best_path(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarr
     return path
 
 
+def find_spans(texts: pa.Array, model: Model, penalty: float) -> np.ndarray:
+    """Runs of words in one language as columns (text, language, first word, words, letters)."""
+    words = _words(texts)
+    if not len(words.starts) or not model.languages:
+        return np.zeros((5, 0), np.int64)
+    path = best_path(word_scores(words, model), words.first, penalty)
+    row = np.repeat(np.arange(len(texts)), np.diff(words.first))
+    heads = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (path[1:] != path[:-1])]))
+    return np.stack([row[heads], path[heads], heads - words.first[row[heads]], np.diff(np.append(heads, len(row))),
+                     np.add.reduceat(words.ends - words.starts, heads)])
+
+
+def find_long_spans(texts: pa.Array, model: Model, penalty: float) -> np.ndarray:
+    """:func:`find_spans` for a single long text, cut between words into parts of bounded size."""
+    data, _ = text_bytes(texts)
+    parts, a, done = [np.zeros((5, 0), np.int64)], 0, 0
+    while a < len(data):
+        b = a + SLICE_BYTES
+        while b < len(data) and _LETTERS[data[b]]:
+            b += 1
+        spans = find_spans(pa.array([data[a:b].tobytes()], pa.large_binary()), model, penalty)
+        a = b
+        if spans.shape[1]:
+            spans[2] += done
+            done = spans[2, -1] + spans[3, -1]
+            before = parts[-1]
+            if before.shape[1] and before[1, -1] == spans[1, 0]:
+                before[3:, -1] += spans[3:, 0]
+                spans = spans[:, 1:]
+            if spans.shape[1]:
+                parts.append(spans)
+    return np.concatenate(parts, axis=1)
+
+
+def label_texts(texts: pa.Array, model: Model, penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's language (the number after the last for unknown) and its share of the letters, and all spans."""
+    long = len(texts) == 1 and (pc.binary_length(texts)[0].as_py() or 0) > SLICE_BYTES
+    spans, n = (find_long_spans if long else find_spans)(texts, model, penalty), len(texts)
+    letters = np.zeros((n, len(model.languages) + 1))
+    np.add.at(letters, (spans[0], spans[1]), spans[4])
+    total = letters.sum(axis=1)
+    blank = total == 0
+    for i in np.flatnonzero(~blank):
+        # Symbols outside ASCII look like letters until their Unicode class is asked for.
+        blank[i] = not any(map(str.isalpha, texts[i].as_py()))
+    return (np.where(blank, len(model.languages), letters.argmax(axis=1)), np.where(blank, 0.0, letters.max(axis=1) / np.maximum(total, 1)),
+            spans[:, ~blank[spans[0]]])
+
+
 def identify(docs: DataFrame, model: Model, id: str = "doc_id", text: str = "text",
              penalty: float = SWITCH_PENALTY) -> DataFrame:
     """(id, lang_pred, score, spans) for every row of ``docs``.
@@ -179,37 +240,12 @@ def identify(docs: DataFrame, model: Model, id: str = "doc_id", text: str = "tex
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                texts = part.column("text")
-                words, n = _words(texts), part.num_rows
-                if not len(words.starts) or not model.languages:
-                    words = Words(words.data, words.starts[:0], words.ends[:0], np.zeros(n + 1, np.int64))
-                    path = np.zeros(0, np.uint8)
-                else:
-                    path = best_path(word_scores(words, model), words.first, penalty)
-                row = np.repeat(np.arange(n), np.diff(words.first))
-                letters = np.zeros((n, len(languages)))
-                np.add.at(letters, (row, path), words.ends - words.starts)
-                lang, total = letters.argmax(axis=1), letters.sum(axis=1)
-                # Symbols outside ASCII look like letters until their Unicode class is asked for.
-                plain = np.zeros(n, bool)
-                ascii_word = words.data[words.starts] < 0x80 if len(words.starts) else np.zeros(0, bool)
-                plain[row[ascii_word]] = True
-                blank = total == 0
-                for i in np.flatnonzero(~plain & ~blank):
-                    blank[i] = not any(map(str.isalpha, texts[i].as_py()))
-                score = np.where(blank, 0.0, letters.max(axis=1) / np.maximum(total, 1))
-                starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(row)), bool),
-                                                        (row[1:] != row[:-1]) | (path[1:] != path[:-1])]) & ~blank[row])
-                stops = np.append(starts[1:], len(row))
-                stops = np.minimum(stops, words.first[row[starts] + 1]) if len(starts) else starts
-                spans = pa.StructArray.from_arrays(
-                    [pa.array(languages[path[starts]], pa.string()), pa.array(starts - words.first[row[starts]], pa.int64()),
-                     pa.array(stops - starts, pa.int64())], ["lang", "first_word", "n_words"])
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(row[starts], np.arange(n + 1)), pa.int32()), spans)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(np.where(blank, UNKNOWN, languages[lang]), pa.string()),
-                     pa.array(score), lists], ["id", "lang_pred", "score", "spans"])
+                lang, score, found = label_texts(part.column("text"), model, penalty)
+                spans = pa.StructArray.from_arrays([pa.array(languages[found[1]], pa.string()), pa.array(found[2]), pa.array(found[3])],
+                                                   ["lang", "first_word", "n_words"])
+                lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(found[0], np.arange(part.num_rows + 1)), pa.int32()), spans)
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(languages[lang], pa.string()), pa.array(score), lists],
+                                                 ["id", "lang_pred", "score", "spans"])
 
     rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
     found = T.StructType.fromDDL("lang_pred string, score double, "
@@ -223,9 +259,15 @@ def keep_known(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
 
     Every row is judged by its own text, whatever its id.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
-    found = identify(rows, model, id="row")
-    return found.where(F.col("lang_pred") != UNKNOWN).select("row.*")
+    place = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, place):
+                lang, _, _ = label_texts(part.column(place), model, SWITCH_PENALTY)
+                yield part.filter(pa.array(lang < len(model.languages)))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def held_out(id: Column) -> Column:

@@ -33,7 +33,7 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def slices(batch: pa.RecordBatch, text: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, text: str | int, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cuts a batch into runs of rows with at most ``max_bytes`` of text each (a longer text stands alone)."""
     if batch.num_rows == 0:
         return

@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -175,6 +177,22 @@ def test_language_of_spans(spark, docs, nothing):
     assert language.identify(nothing, model).count() == 0
 
 
+def test_long_texts_take_little_memory(spark, monkeypatch):
+    # Made-up words; three megabytes in bounded parts give the spans of the whole.
+    words = {x: [f"{x}{c}{d}" for c in "abcdefgh" for d in "mnop"] for x in ("ka", "zu")}
+    labelled = spark.createDataFrame([(i, " ".join(w * 20), x) for i, (x, w) in enumerate(words.items())], "doc_id int, text string, lang string")
+    model = language.train(labelled)
+    text = pa.array([" ".join(words["ka"] * 8000 + words["zu"] * 9000 + words["ka"] * 50)])
+    whole = language.find_spans(text, model, language.SWITCH_PENALTY)
+    assert whole[2:4].T.tolist() == [[0, 256_000], [256_000, 288_000], [544_000, 1600]]
+    monkeypatch.setattr(language, "SLICE_BYTES", 100_000)
+    tracemalloc.start()
+    in_parts = language.label_texts(text, model, language.SWITCH_PENALTY)
+    assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    tracemalloc.stop()
+    assert in_parts[2].tolist() == whole.tolist()
+
+
 def test_language_on_held_out_documents(spark, sf001):
     truth = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang").where("lang IS NOT NULL")
     rows = language.document_languages(spark, sf001).where("held_out").join(truth, "doc_id").select("lang", "lang_pred").collect()

@@ -134,8 +134,8 @@ def _block_rows(block: pa.Table, top_terms: int) -> pa.Table:
 
     Rows without a term name the sources of the language with their totals.
     """
-    lang, terms_of_lang = block.column("lang")[0], block.column("terms")[0].as_py()
     heads = block.filter(pc.is_null(block.column("term"))).sort_by("source")
+    lang, terms_of_lang = heads.column("lang")[0], heads.column("terms")[0].as_py()
     sources = heads.column("source").combine_chunks()
     totals = heads.column("n").to_numpy()
     rows = block.filter(pc.is_valid(block.column("term")))
@@ -188,13 +188,15 @@ def source_divergence(docs: DataFrame, text: str = "text", lang: str = "lang", s
     terms = kept.groupBy("lang").agg(F.count_if("first").alias("terms"))
     groups = rows.select("lang", "source").distinct().join(kept.groupBy("lang", "source").agg(F.sum("n").alias("n")), ["lang", "source"], "left")
     langs = groups.groupBy("lang").agg(F.count(F.lit(1)).alias("sources")).join(terms, "lang", "left").select(
-        "lang", F.coalesce("terms", F.lit(0)).alias("terms"),
-        F.least(F.lit(BLOCK_TERMS), F.greatest(F.lit(1), F.floor(F.lit(BLOCK_COUNTS) / F.col("sources")))).alias("size"))
-    langs = langs.select("lang", "terms", F.greatest(F.lit(1), F.ceil(F.col("terms") / F.col("size"))).alias("blocks"))
+        "lang", "sources", F.coalesce("terms", F.lit(0)).alias("terms"))
+    # One number of blocks for all languages spares the counts a join.
+    sources, most = langs.agg(F.max("sources"), F.max("terms")).first()
+    blocks = 1 + (most or 0) // max(1, min(BLOCK_TERMS, BLOCK_COUNTS // (sources or 1)))
     heads = groups.join(langs, "lang").select(
-        "lang", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "source",
+        "lang", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"), "source",
         F.lit(None).cast("string").alias("term"), F.coalesce("n", F.lit(0)).alias("n"), "terms")
-    leaves = kept.join(langs, "lang").select("lang", F.pmod(F.xxhash64("term"), F.col("blocks")).alias("block"), "source", "term", "n", "terms")
+    leaves = kept.select("lang", F.pmod(F.xxhash64("term"), F.lit(blocks)).alias("block"), "source", "term", "n",
+                         F.lit(None).cast("long").alias("terms"))
 
     found = heads.union(leaves).groupBy("lang", "block").applyInArrow(
         lambda block: _block_rows(block, top_terms), "lang string, source string, part string, item string, value long")

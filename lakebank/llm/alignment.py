@@ -6,8 +6,8 @@ linked.  Over all documents, a token of the second vocabulary has a best
 partner: the token of the first that it is linked to most often.
 
 Counting works out of memory.  Every block of documents writes its links as
-compressed runs, one for each range of second-vocabulary ids, sorted by second
-id, first id and document.  Runs of one range meet in tasks that merge a
+compressed runs, one for each remainder of second-vocabulary ids, sorted by second
+id, first id and document.  Runs of one remainder meet in tasks that merge a
 bounded number of them with a heap and count every pair as it passes.  Since
 pairs of one second id follow each other, the best partner is known as soon as
 its last pair has passed.  Then each block streams through its own runs once
@@ -40,8 +40,8 @@ from lakebank.llm.packing import TextTokenizer
 from lakebank.llm.words import pack_integers, slices, unpack_integers
 from lakebank.session import run_dir
 
-# Ranges of second-vocabulary ids, and runs that one task merges.
-RANGES = 8
+# Remainders of second-vocabulary ids (frequent tokens have neighbouring ids), and runs that one task merges.
+PARTS = 8
 MERGED_RUNS = 128
 BLOCK_BYTES = 4 << 20
 SPACE = "▁"
@@ -136,14 +136,15 @@ def _align(texts: list[str | None], aligner: Aligner) -> tuple[list[np.ndarray |
     return [n_one, n_two, n_groups, digests], document, two[last_two] << 32 | one[last_one]
 
 
-def _write_runs(document: np.ndarray, pair: np.ndarray, second_size: int) -> list[bytes]:
-    """One compressed run for each range of second ids: pairs, and for each its documents and their links."""
-    order = np.lexsort((document, pair))
-    document, pair = document[order], pair[order]
+def _write_runs(document: np.ndarray, pair: np.ndarray) -> list[bytes]:
+    """One compressed run for each remainder of second ids: pairs, and for each its documents and their links."""
+    part = (pair >> 32) % PARTS
+    order = np.lexsort((document, pair, part))
+    document, pair, part = document[order], pair[order], part[order]
     new = np.flatnonzero(np.concatenate([np.ones(min(1, len(pair)), bool), (pair[1:] != pair[:-1]) | (document[1:] != document[:-1])]))
     times = np.diff(np.append(new, len(pair)))
     document, pair = document[new], pair[new]
-    cuts = np.searchsorted(pair, np.arange(RANGES + 1) * -(-second_size // RANGES) << 32)
+    cuts = np.searchsorted(part[new], np.arange(PARTS + 1))
     pack = zstandard.ZstdCompressor().compress
     return [pack(np.int64(b - a).tobytes() + pack_integers(pair[a:b]) + pack_integers(document[a:b].astype(np.int32)) +
                  pack_integers(times[a:b].astype(np.int32))) for a, b in zip(cuts, cuts[1:])]
@@ -188,7 +189,7 @@ def aligned_blocks(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
                 columns, document, pair = _align(part.column("text").to_pylist(), aligner)
                 rows = pa.StructArray.from_arrays([part.column("id"), *map(pa.array, columns)],
                                                   ["id", "n_a", "n_b", "n_groups", "groups_sha256"])
-                runs = _write_runs(document, pair, len(aligner.two.tokens))
+                runs = _write_runs(document, pair)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([TaskContext.get().partitionId() << 32 | number]),
                      pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows), pa.array([runs], pa.list_(pa.binary()))],
@@ -201,9 +202,9 @@ def aligned_blocks(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
 
 def pair_counts(blocks: DataFrame) -> DataFrame:
     """(a, b, n, best): the links of each pair over all documents, and whether no other ``a`` is linked to ``b`` more often."""
-    runs = blocks.select("block", F.posexplode("runs").alias("range", "run"))
+    runs = blocks.select("block", F.posexplode("runs").alias("part", "run"))
     merges = F.lit(1 + blocks.count() // MERGED_RUNS)
-    merged = (runs.groupBy("range", F.pmod(F.xxhash64("block"), merges).alias("merge"))
+    merged = (runs.groupBy("part", F.pmod(F.xxhash64("block"), merges).alias("merge"))
               .applyInArrow(_merge_runs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
     counts = merged.select(F.col("pair").bitwiseAND(0xFFFFFFFF).cast("int").alias("a"), F.shiftright("pair", 32).cast("int").alias("b"), "n")
     most = counts.groupBy("b").agg(F.max("n").alias("most"))

@@ -80,6 +80,25 @@ def upsert(target: DataFrame, source: DataFrame, key: str, version_col: str) ->
     )
 
 
+# Bits of the filter in might_match: 131,072 numbers of 64 bits, whatever the tables hold.
+FILTER_BITS = 1 << 23
+
+
+def might_match(stored: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """The keys of ``stored``, without nearly all that ``new`` doesn't have.
+
+    The hashed keys of ``new`` set bits of a filter (a Bloom filter with one
+    hash) of fixed size, which every task gets.  Keys whose bit isn't set leave
+    before any shuffle.  With many millions of new keys the filter lets
+    everything pass.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    bits = (new.select(place.alias("_place")).groupBy(F.shiftright("_place", 6).alias("_word"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, CAST(_place % 64 AS INT))")).alias("_bits")))
+    kept = stored.select(key, place.alias("_place")).join(F.broadcast(bits), F.shiftright("_place", 6) == F.col("_word"))
+    return kept.where(F.getbit("_bits", (F.col("_place") % 64).cast("int")) == 1).select(key)
+
+
 def insert_new(target_keys: DataFrame, source: DataFrame, key: str) -> DataFrame:
     """Rows of ``source`` whose key is not stored yet; stored rows never change.
 

@@ -8,6 +8,7 @@ time, then source file, then the landing fields as text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from lakebank import entities as E
 from lakebank.operators import conform as C
@@ -39,8 +40,17 @@ def silver_transactions(pix: DataFrame, card: DataFrame) -> DataFrame:
     return C.conform_transactions(first_transactions(pix, card))
 
 
-def silver_schema(spark: SparkSession, table: str):
-    """The schema of a silver table, derived from the typing rules."""
+_schemas: dict[str, T.StructType] = {}
+
+
+def silver_schema(spark: SparkSession, table: str) -> T.StructType:
+    """The schema of a silver table, derived once from the typing rules."""
+    if table not in _schemas:
+        _schemas[table] = _derive_schema(spark, table)
+    return _schemas[table]
+
+
+def _derive_schema(spark: SparkSession, table: str) -> T.StructType:
     empty = {e: spark.createDataFrame([], E.SPECS[e].bronze_schema()) for e in E.ENTITIES}
     if table == "clientes_cadastrados":
         return C.conform_customers(empty[E.CUSTOMERS]).schema

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakebank import entities as E
 from lakebank.operators import silver as SV
-from lakebank.sources.tables import SnapshotTable, read_layer
+from lakebank.sources.parts import PartedTables
+from lakebank.sources.tables import read_layer
 
 LANDING_TABLE = "arquivos_landing"
 
@@ -41,11 +42,11 @@ class Layers:
     root: str
     silver: str | None = None
 
+    def _stored(self, name: str) -> DataFrame:
+        return PartedTables(self.spark, self.silver, {name: SV.silver_schema(self.spark, name)}).read(name)
+
     def _master(self, entity: str) -> DataFrame:
-        if self.silver is None:
-            return SV.silver_master(self.bronze(entity), entity)
-        name = E.SILVER_TABLE[entity]
-        return SnapshotTable(self.spark, f"{self.silver.rstrip('/')}/{name}", SV.silver_schema(self.spark, name)).read()
+        return SV.silver_master(self.bronze(entity), entity) if self.silver is None else self._stored(E.SILVER_TABLE[entity])
 
     def bronze(self, entity: str) -> DataFrame:
         return bronze(self.spark, self.root, entity)
@@ -65,6 +66,5 @@ class Layers:
     @cached_property
     def transactions(self) -> DataFrame:
         if self.silver is not None:
-            name = "transacoes_cred_debt_pix"
-            return read_layer(self.spark, f"{self.silver.rstrip('/')}/{name}", SV.silver_schema(self.spark, name))
+            return self._stored("transacoes_cred_debt_pix")
         return SV.silver_transactions(self.bronze(E.PIX), self.bronze(E.CARD_TX))

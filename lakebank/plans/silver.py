@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakebank import entities as E
@@ -14,7 +16,7 @@ from lakebank.operators import merge as M
 from lakebank.operators import silver as SV
 from lakebank.plans.common import Layers, bronze
 from lakebank.session import run_dir
-from lakebank.sources.tables import AppendTable, SnapshotTable
+from lakebank.sources.parts import GROUP, Change, PartedTables
 
 
 def conform_customers(spark: SparkSession, root: str) -> DataFrame:
@@ -72,60 +74,119 @@ def reject_transactions(spark: SparkSession, root: str, out: str | None = None)
     return _rejects(spark, unified, "transacoes", "id_transacao", out)
 
 
+TRANSACTIONS = "transacoes_cred_debt_pix"
+BUCKETS = 16
+# More prefixes of new ids than this are searched as one range.
+MOST_RANGES = 400
+
+
+def day_group(moment: Column) -> Column:
+    """The group of a transaction: the day of its time."""
+    return F.coalesce(F.concat(F.lit("d"), F.to_date(moment).cast("string")), F.lit("sem_data"))
+
+
 class SilverStore:
-    """The four silver tables under one folder."""
+    """The four silver tables under one folder.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
-        self.schemas = {t: SV.silver_schema(spark, t) for t in E.SILVER_TABLES}
-        self._masters = {t: SnapshotTable(spark, f"{self.path}/{t}", self.schemas[t]) for t in E.SILVER_TABLES[:3]}
+    Customers, accounts and cards are dealt to hash buckets, transactions to
+    their days, so a merge rewrites only buckets with new keys and adds files
+    to the days of new transactions.  A store keeps the number of buckets that
+    it was made with; aim at buckets of some hundred megabytes.
+    """
 
-    def master(self, table: str) -> SnapshotTable:
-        return self._masters[table]
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+        self.spark, self.path, self.buckets = spark, path.rstrip("/"), buckets
+        self.tables = PartedTables(spark, path, {t: SV.silver_schema(spark, t) for t in E.SILVER_TABLES})
 
-    def transactions(self) -> AppendTable:
-        t = "transacoes_cred_debt_pix"
-        return AppendTable(self.spark, f"{self.path}/{t}", self.schemas[t])
+    def exists(self) -> bool:
+        return self.tables.exists()
 
     def ensure_tables(self) -> None:
-        """Creates each missing silver table empty; existing tables are untouched."""
-        for t in E.SILVER_TABLES[:3]:
-            self.master(t).create_if_missing()
-        self.transactions().create_if_missing()
-
-    def read(self, table: str) -> DataFrame:
-        if table == "transacoes_cred_debt_pix":
-            return self.transactions().read()
-        return self.master(table).read()
+        """Creates the silver tables without rows; existing tables are untouched."""
+        self.tables.create()
+
+    def read(self, table: str, groups: Collection[str] | None = None) -> DataFrame:
+        return self.tables.read(table, groups)
+
+    def _grouped(self, table: str) -> Column:
+        """The group of a row of ``table``."""
+        if table == TRANSACTIONS:
+            return day_group(F.col("timestamp_transacao"))
+        key = next(E.SPECS[e].key for e in E.MASTERS if E.SILVER_TABLE[e] == table)
+        used = next((p.split("/b")[1].split("-")[0] for p in self.tables.parts().get(table, ())), self.buckets)
+        return F.concat(F.lit(f"b{used}-"), F.pmod(F.xxhash64(key), F.lit(int(used))))
+
+    def _write(self, table: str, rows: DataFrame) -> list[str]:
+        """Gives each group to one task, or to several where adaptive execution finds it large."""
+        return self.tables.write(table, rows.withColumn(GROUP, self._grouped(table)).hint("rebalance", F.col(GROUP)))
+
+    def _upserted(self, entity: str, bronze_rows: DataFrame) -> Change:
+        table, key = E.SILVER_TABLE[entity], E.SPECS[entity].key
+        touched = [r[0] for r in bronze_rows.where(F.col(key).isNotNull()).select(self._grouped(table)).distinct().collect()]
+        if not touched:
+            return Change(table, [])
+        merged = M.upsert(self.read(table, touched), SV.silver_master(bronze_rows, entity), key, "timestamp_ingestao")
+        return Change(table, self._write(table, merged), touched)
+
+    def _inserted(self, pix: DataFrame, card: DataFrame) -> Change:
+        """Ids begin with their channel and day, so stored files without an id near new ones of such a prefix are skipped."""
+        key = "id_transacao"
+        new = pix.select(key).union(card.select(key)).where(F.col(key).isNotNull())
+        ranges = new.groupBy(F.substring(key, 1, 12)).agg(F.min(key), F.max(key)).limit(MOST_RANGES + 1).collect()
+        if len(ranges) > MOST_RANGES:
+            ranges = new.groupBy(F.lit(0)).agg(F.min(key), F.max(key)).collect()
+        if not ranges:
+            return Change(TRANSACTIONS, [])
+        near = reduce(Column.__or__, [F.col(key).between(least, greatest) for _, least, greatest in ranges])
+        known = M.might_match(self.read(TRANSACTIONS).where(near), new, key)
+        return Change(TRANSACTIONS, self._write(TRANSACTIONS, M.insert_new(known, SV.silver_transactions(pix, card), key)))
 
     def upsert_master(self, entity: str, bronze_rows: DataFrame) -> None:
         """Merges a batch of bronze rows into the entity's table (latest version wins)."""
-        table = self.master(E.SILVER_TABLE[entity])
-        incoming = SV.silver_master(bronze_rows, entity)
-        merged = M.upsert(table.read(), incoming, E.SPECS[entity].key, "timestamp_ingestao")
-        table.replace(merged)
+        self.tables.commit([self._upserted(entity, bronze_rows)])
 
     def insert_transactions(self, pix: DataFrame, card: DataFrame) -> None:
-        """Appends transactions whose id is not stored yet (first version of each).
-
-        Ids begin with their channel and day, so only stored files whose ids lie
-        between the least and the greatest new id of a channel are read.
+        """Appends transactions whose id is not stored yet (first version of each)."""
+        self.tables.commit([self._inserted(pix, card)])
+
+    def merge(self, frames: Mapping[str, DataFrame]) -> None:
+        """Merges bronze rows of all entities side by side; readers see all four tables change at once."""
+        with ThreadPoolExecutor(len(E.SILVER_TABLES)) as pool:
+            masters = [pool.submit(self._upserted, e, frames[e]) for e in E.MASTERS]
+            transactions = pool.submit(self._inserted, frames[E.PIX], frames[E.CARD_TX])
+            changes = [done.result() for done in (*masters, transactions)]
+        self.tables.commit(changes)
+
+    def withdraw(self, withdrawn: Mapping[str, DataFrame], remaining: Mapping[str, DataFrame]) -> None:
+        """Brings the tables to what they would be without the ``withdrawn`` bronze rows.
+
+        Keys of those rows get the version that the ``remaining`` rows give, or
+        leave if there is none.  Only groups that hold such keys are rewritten.
         """
-        table, key = self.transactions(), "id_transacao"
-        spans = [df.agg(F.min(key), F.max(key)) for df in (pix, card)]
-        near = F.lit(False)
-        for least, greatest in spans[0].union(spans[1]).collect():
-            if least is not None:
-                near = near | F.col(key).between(least, greatest)
-        table.append(M.insert_new(table.read().where(near), SV.silver_transactions(pix, card), key))
+        def of(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+            return rows.join(keys, keys.columns[0], how)
+
+        changes = []
+        for tables in ([E.CUSTOMERS], [E.ACCOUNTS], [E.CARDS], [E.PIX, E.CARD_TX]):
+            name, key = E.SILVER_TABLE[tables[0]], E.SPECS[tables[0]].key
+            keys = reduce(DataFrame.union, [withdrawn[e].select(key) for e in tables]).where(F.col(key).isNotNull()).distinct()
+            again = [of(remaining[e], keys) for e in tables]
+            new = SV.silver_transactions(*again) if name == TRANSACTIONS else SV.silver_master(again[0], tables[0])
+            old = of(self.read(name), keys)
+            touched = [r[0] for r in old.select(self._grouped(name)).union(new.select(self._grouped(name))).distinct().collect()]
+            if touched:
+                rows = of(self.read(name, touched), keys, "left_anti").select(*new.columns).unionByName(new)
+                changes.append(Change(name, self._write(name, rows), touched))
+        self.tables.commit(changes)
+
+    def clear(self) -> None:
+        """Leaves all tables without rows."""
+        self.tables.commit([Change(t, [], {p.split("/")[1] for p in parts}) for t, parts in self.tables.parts().items()])
 
     def counts(self) -> DataFrame:
         parts = [self.read(t).agg(F.count(F.lit(1)).alias("n_linhas")).select(F.lit(t).alias("tabela"), "n_linhas")
                  for t in E.SILVER_TABLES]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        return reduce(DataFrame.unionByName, parts)
 
 
 def refresh(store: SilverStore, frames: Mapping[str, DataFrame]) -> bool:
@@ -137,9 +198,7 @@ def refresh(store: SilverStore, frames: Mapping[str, DataFrame]) -> bool:
     if not gate or not gate[0]:
         return False
     store.ensure_tables()
-    for entity in E.MASTERS:
-        store.upsert_master(entity, frames[entity])
-    store.insert_transactions(frames[E.PIX], frames[E.CARD_TX])
+    store.merge(frames)
     return True
 
 

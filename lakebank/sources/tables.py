@@ -1,13 +1,11 @@
 """Parquet layers on any Hadoop file system.
 
 * Bronze: append-only ZSTD Parquet folders, one per entity.
-* Silver masters: replaced whole on every merge.  A merge reads the table it
-  replaces, and Spark cannot overwrite a path that the same plan reads, so each
-  merge writes a new ``v=<n>`` snapshot folder and readers take the newest
-  committed one (it has a ``_SUCCESS`` marker).  A table object deletes the
-  snapshots that it wrote itself, but for its last two, so a stream doesn't
-  pile them up and a failed write never loses the table.
-* Silver transactions: append-only; an insert reads only the stored keys.
+* Silver: parts that are replaced one by one, see :mod:`lakebank.sources.parts`.
+* Small derived tables: replaced whole.  Spark cannot overwrite a path that the
+  same plan reads, so each write makes a new ``v=<n>`` folder and readers take
+  the newest committed one.  A table object deletes the folders that it wrote
+  itself, but for its last two.
 * Date-partitioned outputs use dynamic partition overwrite, so a rerun replaces
   only the days it holds.
 """
@@ -37,6 +35,11 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def delete_path(spark: SparkSession, path: str) -> None:
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def move_file(spark: SparkSession, src: str, dst: str) -> bool:
     """Rename ``src`` to ``dst``, making parent folders; False when it fails."""
     try:
@@ -124,26 +127,5 @@ class SnapshotTable:
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").option("compression", "zstd").parquet(nxt)
         self._written.append(nxt)
         while len(self._written) > 2:
-            fs, old = _fs(self.spark, self._written.pop(0))
-            fs.delete(old, True)
+            delete_path(self.spark, self._written.pop(0))
         return nxt
-
-
-class AppendTable:
-    """An append-only table in one folder."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
-
-    def read(self) -> DataFrame:
-        return read_layer(self.spark, self.path, self.schema)
-
-    def create_if_missing(self) -> None:
-        if not self.exists():
-            empty_frame(self.spark, self.schema).write.mode("append").parquet(self.path)
-
-    def append(self, df: DataFrame) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("append").option("compression", "zstd").parquet(self.path)

@@ -6,7 +6,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from lakebank import entities as E
+from lakebank.operators.merge import might_match
 from lakebank.plans.silver import SilverStore
 from tests.conftest import as_bag
 
@@ -74,13 +77,45 @@ def test_transactions_insert_only(spark, scratch):
     assert rows["PIX2"]["data_processamento"] == dt.date(2026, 10, 20)
 
 
-def test_own_old_snapshots_are_removed(spark, scratch):
-    store = SilverStore(spark, scratch)
+def folders(path):
+    return {(v, g) for v in os.listdir(path) for g in os.listdir(f"{path}/{v}") if g.startswith("balde=") and g != "balde=vazio"}
+
+
+def test_own_replaced_parts_are_removed(spark, scratch):
+    store = SilverStore(spark, scratch, buckets=1)
     store.ensure_tables()
     for i in range(4):
         store.upsert_master(E.CUSTOMERS, bronze(spark, E.CUSTOMERS, [customer(f"CLI{i}", "a@x", "Rio", T1, "f1")]))
-    assert sorted(os.listdir(scratch + "/clientes_cadastrados")) == ["v=000004", "v=000005"]
+    assert len(os.listdir(scratch + "/clientes_cadastrados")) == 3 and len(folders(scratch + "/clientes_cadastrados")) == 2
     assert store.read("clientes_cadastrados").count() == 4
-    # A later run leaves what an earlier one wrote.
-    SilverStore(spark, scratch).upsert_master(E.CUSTOMERS, bronze(spark, E.CUSTOMERS, []))
-    assert len(os.listdir(scratch + "/clientes_cadastrados")) == 3
+    # A new store object leaves what others wrote.
+    SilverStore(spark, scratch).upsert_master(E.CUSTOMERS, bronze(spark, E.CUSTOMERS, [customer("CLI9", "a@x", "Rio", T1, "f1")]))
+    assert len(folders(scratch + "/clientes_cadastrados")) == 3 and store.read("clientes_cadastrados").count() == 5
+
+
+def test_few_keys_rewrite_few_buckets_and_a_failed_write_loses_nothing(spark, scratch, monkeypatch):
+    store = SilverStore(spark, scratch, buckets=40)
+    store.ensure_tables()
+    people = [customer(f"CLI{i}", "a@x", "Rio", T1, "f1") for i in range(300)]
+    store.upsert_master(E.CUSTOMERS, bronze(spark, E.CUSTOMERS, people))
+    before = folders(scratch + "/clientes_cadastrados")
+    assert len(before) == 40
+    ten = bronze(spark, E.CUSTOMERS, [customer(f"CLI{i}", "b@x", "Rio", T2, "f2") for i in range(10)])
+    with monkeypatch.context() as broken:
+        broken.setattr(store.tables, "commit", lambda changes: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.upsert_master(E.CUSTOMERS, ten)
+    assert store.read("clientes_cadastrados").where("email = 'a@x'").count() == 300
+    before = folders(scratch + "/clientes_cadastrados")
+    store.upsert_master(E.CUSTOMERS, ten)
+    assert 1 <= len(folders(scratch + "/clientes_cadastrados") - before) <= 10
+    assert {r["email"]: r["count"] for r in store.read("clientes_cadastrados").groupBy("email").count().collect()} == {"a@x": 290, "b@x": 10}
+
+
+def test_stored_ids_pass_a_filter_before_the_join(spark):
+    stored = spark.range(200_000).selectExpr("concat('PIX', id) AS id_transacao").union(spark.sql("SELECT NULL"))
+    new = spark.range(199_990, 200_010).selectExpr("concat('PIX', id) AS id_transacao")
+    found = might_match(stored, new, "id_transacao")
+    assert {r[0] for r in found.collect()} >= {f"PIX{i}" for i in range(199_990, 200_000)} and found.count() < 50
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "getbit" in plan and "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

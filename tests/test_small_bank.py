@@ -143,7 +143,7 @@ def test_refresh_waits_for_every_entity(spark, bank, scratch):
     frames = {e: spark.read.parquet(f"{bank}/{e}.parquet") for e in E.ENTITIES}
     store = SilverStore(spark, scratch)
     assert not refresh(store, frames | {E.CARDS: frames[E.CARDS].where("false")})
-    assert not store.transactions().exists() and not store.master("clientes_cadastrados").exists()
+    assert not store.exists()
     assert refresh(store, frames) and refresh(store, frames)
     assert {tuple(r) for r in store.counts().collect()} == {
         ("clientes_cadastrados", 3), ("contas_clientes", 4), ("cartoes_cred_debt", 2), ("transacoes_cred_debt_pix", 6)}

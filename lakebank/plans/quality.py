@@ -3,12 +3,15 @@ snapshot changes, label codes, arrival lag, instalments and PIX keys."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakebank import entities as E
 from lakebank.functions import scalar as fx
 from lakebank.operators import analytics as A
+from lakebank.operators import conform as C
 from lakebank.operators import merge as M
 from lakebank.plans.common import Layers
 
@@ -159,3 +162,34 @@ def pix_key_consistency(spark: SparkSession, root: str, silver: str | None = Non
         F.sum("n").cast("long").alias("n"),
         F.coalesce(F.sum(F.when(ok, F.col("n"))), F.lit(0)).cast("long").alias("n_consistentes"),
         F.coalesce(F.sum(F.when(~has_payee, F.col("n"))), F.lit(0)).cast("long").alias("n_sem_pagador"))
+
+
+def source_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every received record, per source file.
+
+    Each bronze row counts once: as the version that silver holds of its key, as
+    one replaced by another file's version, as a repetition within its file, or
+    as a row without a key.  Rejected rows are counted apart.
+    """
+    ly, parts = Layers(spark, root), []
+    for e in E.ENTITIES:
+        rows, key = ly.bronze(e), E.SPECS[e].key
+        # Masters hold the latest version of a key, transactions the first.
+        pick = F.max if e in E.MASTERS else F.min
+        files = rows.groupBy(key, E.FILENAME).agg(F.count(F.lit(1)).alias("n"), pick(E.INGESTED_AT).alias("at"))
+        held = files.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(pick(F.struct("at", E.FILENAME))[E.FILENAME].alias("held"))
+        known, current = F.col(key).isNotNull(), F.col(E.FILENAME) == F.col("held")
+        total = lambda value: F.sum(F.coalesce(value, F.lit(0)).cast("long"))
+        counted = files.join(held, files[key] == held["_key"], "left").groupBy(E.FILENAME).agg(
+            F.sum("n").alias("n_registros"), F.count_if(known & current).alias("n_vigentes"), F.count_if(known & ~current).alias("n_preteridos"),
+            total(F.when(known, F.col("n") - 1)).alias("n_repetidos"), total(F.when(~known, F.col("n"))).alias("n_sem_chave"))
+        if e in E.MASTERS:
+            rejected = C.split_rejects(rows, e, key)[1]
+        else:
+            both = {t: rows if t == e else ly.bronze(t).where("false") for t in E.TRANSACTIONS}
+            rejected = C.split_rejects(C.unify_transactions(both[E.CARD_TX], both[E.PIX]), "transacoes", key)[1]
+        rejected = rejected.groupBy(E.FILENAME).agg(F.count(F.lit(1)).alias("n_rejeitados"))
+        parts.append(counted.join(rejected, E.FILENAME, "left").select(
+            F.lit(e).alias("entidade"), E.FILENAME, "n_registros", "n_vigentes", "n_preteridos", "n_repetidos", "n_sem_chave",
+            F.coalesce("n_rejeitados", F.lit(0)).cast("long").alias("n_rejeitados")))
+    return reduce(DataFrame.unionByName, parts)

@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakebank.functions.draws import chosen
-from lakebank.llm.words import SLICE_BYTES, Words, slices, split, text_bytes
+from lakebank.llm.words import Words, slices, split, text_bytes
 
 UNKNOWN = "und"
 SAMPLE_DOCUMENTS = 5000
 BUCKETS = 1 << 15
 SWITCH_PENALTY = 12.0
+# Text that is worked on at once, and letters that are scored at once.
+SLICE_BYTES = 2 << 20
+SEGMENTS = 64
 RUN_BYTES = 1 << 20
 FOREIGN_SCRIPT = -50.0
 SCRIPT_SHARE = 0.01
@@ -109,7 +112,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", id: str = "do
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 names, codes = np.unique(part.column("lang").to_numpy(zero_copy_only=False), return_inverse=True)
                 words = _words(part.column("text"))
                 if not len(words.starts):
@@ -189,25 +192,29 @@ def find_spans(texts: pa.Array, model: Model, penalty: float) -> np.ndarray:
 
 
 def find_long_spans(texts: pa.Array, model: Model, penalty: float) -> np.ndarray:
-    """:func:`find_spans` for a single long text, cut between words into parts of bounded size."""
+    """:func:`find_spans` for a single long text, cut between words into segments.
+
+    A bounded number of segments is worked on at once, side by side.
+    """
     data, _ = text_bytes(texts)
-    parts, a, done = [np.zeros((5, 0), np.int64)], 0, 0
+    found, a, done = [np.zeros((5, 0), np.int64)], 0, 0
     while a < len(data):
-        b = a + SLICE_BYTES
-        while b < len(data) and _LETTERS[data[b]]:
-            b += 1
-        spans = find_spans(pa.array([data[a:b].tobytes()], pa.large_binary()), model, penalty)
-        a = b
-        if spans.shape[1]:
-            spans[2] += done
-            done = spans[2, -1] + spans[3, -1]
-            before = parts[-1]
-            if before.shape[1] and before[1, -1] == spans[1, 0]:
-                before[3:, -1] += spans[3:, 0]
-                spans = spans[:, 1:]
-            if spans.shape[1]:
-                parts.append(spans)
-    return np.concatenate(parts, axis=1)
+        segments = []
+        while a < len(data) and len(segments) < SEGMENTS:
+            b = a + SLICE_BYTES // SEGMENTS
+            while b < len(data) and _LETTERS[data[b]]:
+                b += 1
+            segments.append(data[a:b].tobytes())
+            a = b
+        spans = find_spans(pa.array(segments, pa.large_binary()), model, penalty)
+        words = np.bincount(spans[0], spans[3], len(segments)).astype(np.int64)
+        spans[2] += (done + np.cumsum(words) - words)[spans[0]]
+        spans[0] = 0
+        done += words.sum()
+        found.append(spans)
+    spans = np.concatenate(found, axis=1)
+    heads = np.flatnonzero(np.diff(spans[1], prepend=-1))
+    return np.concatenate([spans[:3, heads], np.add.reduceat(spans[3:], heads, axis=1)]) if len(heads) else spans
 
 
 def label_texts(texts: pa.Array, model: Model, penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -239,7 +246,7 @@ def identify(docs: DataFrame, model: Model, id: str = "doc_id", text: str = "tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 lang, score, found = label_texts(part.column("text"), model, penalty)
                 spans = pa.StructArray.from_arrays([pa.array(languages[found[1]], pa.string()), pa.array(found[2]), pa.array(found[3])],
                                                    ["lang", "first_word", "n_words"])
@@ -263,7 +270,7 @@ def keep_known(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, place):
+            for part in slices(batch, place, SLICE_BYTES):
                 lang, _, _ = label_texts(part.column(place), model, SWITCH_PENALTY)
                 yield part.filter(pa.array(lang < len(model.languages)))
 

@@ -178,17 +178,17 @@ def test_language_of_spans(spark, docs, nothing):
 
 
 def test_long_texts_take_little_memory(spark, monkeypatch):
-    # Made-up words; three megabytes in bounded parts give the spans of the whole.
+    # Made-up words; bounded parts give the spans of the whole.
     words = {x: [f"{x}{c}{d}" for c in "abcdefgh" for d in "mnop"] for x in ("ka", "zu")}
     labelled = spark.createDataFrame([(i, " ".join(w * 20), x) for i, (x, w) in enumerate(words.items())], "doc_id int, text string, lang string")
     model = language.train(labelled)
-    text = pa.array([" ".join(words["ka"] * 8000 + words["zu"] * 9000 + words["ka"] * 50)])
+    text = pa.array([" ".join(words["ka"] * 800 + words["zu"] * 900 + words["ka"] * 50)])
     whole = language.find_spans(text, model, language.SWITCH_PENALTY)
-    assert whole[2:4].T.tolist() == [[0, 256_000], [256_000, 288_000], [544_000, 1600]]
-    monkeypatch.setattr(language, "SLICE_BYTES", 100_000)
+    assert whole[2:4].T.tolist() == [[0, 25_600], [25_600, 28_800], [54_400, 1600]]
+    monkeypatch.setattr(language, "SLICE_BYTES", 20_000)
     tracemalloc.start()
     in_parts = language.label_texts(text, model, language.SWITCH_PENALTY)
-    assert tracemalloc.get_traced_memory()[1] < 40 << 20
+    assert tracemalloc.get_traced_memory()[1] < 5 << 20
     tracemalloc.stop()
     assert in_parts[2].tolist() == whole.tolist()
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,14 +81,13 @@ class PartedTables:
         folder = f"{self.path}/{table}/v={write}"
         rows.select(*self.schemas[table].fieldNames(), GROUP).write.option("compression", "zstd").partitionBy(GROUP).parquet(folder)
         parts = [f"{write}/{name.partition('=')[2]}" for name in list_dir(self.spark, folder) if name.startswith(f"{GROUP}=")]
-        self._written |= {f"{table}/{p}" for p in parts}
         return parts
 
-    def commit(self, changes: Iterable[Change]) -> None:
+    def commit(self, changes: Collection[Change]) -> None:
         """Makes changes of one or more tables visible, all at once.
 
-        Parts that this object wrote and that neither the new nor the last
-        state holds are deleted.
+        Parts that this object committed earlier and that neither the new nor the
+        last state holds are deleted.
         """
         with self.lock:
             before = self.parts()
@@ -101,6 +100,7 @@ class PartedTables:
             state = self.spark.range(1).select(F.create_map(*[x for table, parts in after.items() for x in (
                 F.lit(table), F.array(*map(F.lit, parts)).cast("array<string>"))]).alias("partes"))
             state.write.parquet(f"{self.path}/estado/n={number}")
+            self._written |= {f"{table}/{p}" for table, parts, _ in changes for p in parts}
             held = {f"{table}/{p}" for state in (before, after) for table, parts in state.items() for p in parts}
             for part in self._written - held:
                 table, write, group = part.split("/")

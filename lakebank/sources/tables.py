@@ -40,17 +40,6 @@ def delete_path(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
-def move_file(spark: SparkSession, src: str, dst: str) -> bool:
-    """Rename ``src`` to ``dst``, making parent folders; False when it fails."""
-    try:
-        fs, s = _fs(spark, src)
-        _, d = _fs(spark, dst)
-        fs.mkdirs(d.getParent())
-        return bool(fs.rename(s, d))
-    except Exception:
-        return False
-
-
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 

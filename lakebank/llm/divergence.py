@@ -30,7 +30,7 @@ from lakebank.session import run_dir
 MIN_DOCUMENTS = 10
 TOP_TERMS = 10
 # Bounds on the terms of a block, and on its terms times its sources.
-BLOCK_TERMS = 1 << 15
+BLOCK_TERMS = 1 << 12
 BLOCK_COUNTS = 1 << 22
 NO_TERM = -1
 

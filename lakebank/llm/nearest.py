@@ -110,7 +110,8 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int, id: str = "vec_id",
 
     Vectors that are null or zero, or hold a null or a number that isn't finite,
     take no part, nor do null ids; vectors of another length than the query's
-    aren't compared with it.  A repeated row is a candidate of its own.  Other
+    aren't compared with it.  A repeated row is a candidate of its own, but a query
+    is asked once; of several vectors with its id the smallest counts.  Other
     columns are ignored.
     """
     lanes = 1 + vectors.count() // VECTOR_BLOCK
@@ -119,7 +120,7 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int, id: str = "vec_id",
     copies = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     index = encode(vectors, id, vector).withColumn("lane", deal(lanes)).withColumn("turn", copies(turns))
     asked = (queries.select(F.col(id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-             .where(F.col("id").isNotNull() & usable(F.col("vector")))
+             .where(F.col("id").isNotNull() & usable(F.col("vector"))).groupBy("id").agg(F.min("vector").alias("vector"))
              .withColumn("size", F.size("vector")).withColumn("turn", deal(turns)).withColumn("lane", copies(lanes)))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:

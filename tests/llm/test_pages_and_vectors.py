@@ -114,5 +114,7 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 450 and set(got) == set(range(0, 900, 20))
     few = table.where("vec_id < 4")
     assert nearest.nearest(few.where("vec_id = 0"), few, 10).count() == 3
+    again = nearest.nearest(few.where("vec_id = 0").union(few.where("vec_id = 0")), few, 10)
+    assert sorted(r["vec_id"] for r in again.collect()) == [1, 2, 3]
     assert nearest.nearest(few.where("false"), few.where("false"), 10).count() == 0
     assert nearest.nearest(few, few.withColumn("embedding", F.expr("slice(embedding, 1, 3)")), 10).count() == 0

@@ -244,8 +244,9 @@ def near_copies(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle
     distinct = prints.groupBy("print").agg(F.min("id").alias("first")).checkpoint()
     parents = connected_components(near_links(distinct.select("print"), max_bits, parts))
     groups = distinct.join(parents.select(F.col("node").alias("print"), "component"), "print", "left")
-    groups = groups.withColumn("component", F.coalesce("component", "print"))
-    names = groups.groupBy("component").agg(F.min("first").alias("component_id"))
+    # Both sides of the next join are stored, so that a component that holds most fingerprints can be split over tasks.
+    groups = groups.withColumn("component", F.coalesce("component", "print")).checkpoint()
+    names = groups.groupBy("component").agg(F.min("first").alias("component_id")).checkpoint()
     named = groups.join(names, "component").select("print", "component_id")
     return prints.join(named, "print").select(
         F.col("id").alias(id), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")

@@ -69,25 +69,30 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
     Rank mass of nodes without out-edges is spread evenly over all nodes, so
     ranks sum to 1.  Iterates until the largest relative change is below ``tol``
     and fails if that takes more than ``max_iter`` rounds.
+
+    Edges are dealt to tasks by their origin once.  Each round sends the ranks
+    to them through a shuffle, never through the driver, whose memory doesn't
+    grow with the graph.
     """
     e = (edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
          .where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))).distinct())
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = e.join(out_deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")).checkpoint(eager=True)
+    weighted = e.join(out_deg.hint("merge"), "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")).checkpoint(eager=True)
     nodes = (e.select(F.col("src").alias("node")).unionByName(e.select(F.col("dst").alias("node"))).distinct()
-             .join(out_deg.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
+             .join(out_deg.select(F.col("src").alias("node"), F.lit(True).alias("has_out")).hint("merge"), "node", "left")
              .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out")))
     nodes = nodes.checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("rank"))
+    weighted = weighted.repartition(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), "src").persist()
     ranks = _persist(nodes.withColumn("rank", F.lit(1.0 / n)), 0)
     dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("rank")))).first()[0] or 0.0
     for it in range(1, max_iter + 1):
-        contrib = (weighted.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+        contrib = (weighted.join(ranks.select(F.col("node").alias("src"), "rank").hint("merge"), "src")
                    .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = (ranks.withColumnRenamed("rank", "old").join(contrib, "node", "left")
+        new = (ranks.withColumnRenamed("rank", "old").join(contrib.hint("merge"), "node", "left")
                .select("node", "has_out", "old", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank")))
         new = _persist(new, it)
         stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old")).alias("delta"),
@@ -99,4 +104,7 @@ def pagerank(edges: DataFrame, src: str = "src", dst: str = "dst", damping: floa
             break
     else:
         raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} rounds")
-    return ranks.select("node", "rank")
+    ranked = ranks.select("node", "rank").checkpoint(eager=True)
+    ranks.unpersist()
+    weighted.unpersist()
+    return ranked

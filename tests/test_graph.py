@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from lakebank.operators import graph
 from lakebank.operators.graph import connected_components, pagerank
 
 EDGES = [("a", "b"), ("b", "c"), ("d", "e"), ("e", "d"), ("f", "f"), ("g", "a"), ("a", "b"), ("h", "i"), ("i", "j"),
@@ -53,3 +54,17 @@ def test_pagerank_matches_power_iteration(spark):
     for node, value in got.items():
         assert abs(value - r[ix[node]]) <= 1e-4 * r[ix[node]]
     assert abs(sum(got.values()) - 1.0) < 1e-6
+
+
+def test_pagerank_sends_no_table_through_the_driver(spark, monkeypatch):
+    plans, keep = [], graph._persist
+
+    def noted(df, iteration):
+        df.collect()  # adaptive execution settles the joins only when they run
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(df, iteration)
+
+    monkeypatch.setattr(graph, "_persist", noted)
+    pagerank(spark.createDataFrame(EDGES, "src string, dst string"))
+    assert len(plans) > 2
+    assert not any("Broadcast" in plan for plan in plans)

@@ -122,7 +122,7 @@ SENTENCE_END = r"(?<=[.;:!?])(?<!\sv\.)(?<!\sInc\.)(?<!\sLtd\.)(?<!\sCo\.)(?<!\s
 LINE_END = r"\n"
 
 # Every known sentence has one of these words, so texts without them need no cutting.
-HINT = r"(?i)licen[cs]e|permission|redistribution|free software|copyright|unencumbered"
+HINT = r"(?i)licen[cs]e|permission|redistribution|free software|copyright|unencumbered|later version"
 
 # Wordings that hold a name, as they stand in normalised sentences, and the wording that is listed.
 NAMED = [

@@ -9,6 +9,8 @@ import os
 import pytest
 
 from lakebank import entities as E
+from lakebank.operators import merge
+from lakebank.operators import silver as SV
 from lakebank.operators.merge import might_match
 from lakebank.plans.silver import SilverStore
 from tests.conftest import as_bag
@@ -77,6 +79,35 @@ def test_transactions_insert_only(spark, scratch):
     assert rows["PIX2"]["data_processamento"] == dt.date(2026, 10, 20)
 
 
+def test_first_load_searches_no_stored_rows(spark, scratch, monkeypatch):
+    store = SilverStore(spark, scratch)
+    store.ensure_tables()
+    with monkeypatch.context() as first:
+        for search in ("might_match", "insert_new", "upsert"):
+            first.setattr(merge, search, lambda *args: 1 / 0)
+        store.insert_transactions(bronze(spark, E.PIX, [pix("PIX1", "pendente", T1, "f1"), pix("PIX1", "aprovada", T2, "f2"),
+                                                        pix(None, "aprovada", T1, "f1")]), bronze(spark, E.CARD_TX, []))
+        store.upsert_master(E.CUSTOMERS, bronze(spark, E.CUSTOMERS, [customer("CLI1", "a@x", "Rio", T1, "f1"),
+                                                                     customer("CLI1", "b@x", "Rio", T2, "f2")]))
+    assert [(r["id_transacao"], r["status"]) for r in store.read("transacoes_cred_debt_pix").collect()] == [("PIX1", 3)]
+    assert [r["email"] for r in store.read("clientes_cadastrados").collect()] == ["b@x"]
+
+
+def purchase(key, card, ts, fname):
+    return [key, card, 10.0, 1, 10.0, "Loja", "saude", "Rio", "SP", "débito", "aprovada", "2026-11-02T10:00:00", "2026-11-02", fname, ts, "o"]
+
+
+def test_transactions_are_counted_as_silver_holds_them(spark):
+    cards = bronze(spark, E.CARD_TX, [
+        purchase("A", "CARD1", T1, "f1"), purchase("A", None, T2, "f2"), purchase("B", None, T1, "f1"), purchase("B", "CARD1", T1, "f2"),
+        purchase("C", "CARD1", T1, "f1"), purchase("C", None, T1, "f1"), purchase(None, "CARD1", T1, "f1"), purchase("D", "CARD2", T2, "f2")])
+    transfers = bronze(spark, E.PIX, [pix("A", "aprovada", T1, "f1"), pix("A", "aprovada", T2, "f1"), pix(None, "aprovada", T1, "f1")])
+    stored = SV.silver_transactions(transfers, cards)
+    assert SV.count_transactions(transfers, cards) == {
+        E.PIX: stored.where("id_cartao IS NULL").count(), E.CARD_TX: stored.where("id_cartao IS NOT NULL").count()} == {E.PIX: 3, E.CARD_TX: 2}
+    assert set(SV.count_transactions(transfers.limit(0), cards.limit(0)).values()) == {0}
+
+
 def folders(path):
     return {(v, g) for v in os.listdir(path) for g in os.listdir(f"{path}/{v}") if g.startswith("balde=") and g != "balde=vazio"}
 

@@ -108,6 +108,27 @@ def test_transactions_are_counted_as_silver_holds_them(spark):
     assert set(SV.count_transactions(transfers.limit(0), cards.limit(0)).values()) == {0}
 
 
+def test_tables_are_merged_one_after_another_and_change_together(spark, scratch, monkeypatch):
+    store = SilverStore(spark, scratch)
+    store.ensure_tables()
+    frames = {e: bronze(spark, e, []) for e in E.ENTITIES} | {
+        E.CUSTOMERS: bronze(spark, E.CUSTOMERS, [customer("CLI1", "a@x", "Rio", T1, "f1")]), E.PIX: bronze(spark, E.PIX, [pix("PIX1", "aprovada", T1, "f1")])}
+    steps, write = [], store.tables.write
+
+    def noted(table, rows):
+        steps.append(("begins", table))
+        parts = write(table, rows)
+        steps.append(("ends", table))
+        assert store.read("clientes_cadastrados").isEmpty()
+        return parts
+
+    monkeypatch.setattr(store.tables, "write", noted)
+    store.merge(frames)
+    assert steps == [(what, table) for table in dict.fromkeys(t for _, t in steps) for what in ("begins", "ends")]
+    assert {t for _, t in steps} == set(E.SILVER_TABLES)
+    assert store.read("clientes_cadastrados").count() == store.read("transacoes_cred_debt_pix").count() == 1
+
+
 def folders(path):
     return {(v, g) for v in os.listdir(path) for g in os.listdir(f"{path}/{v}") if g.startswith("balde=") and g != "balde=vazio"}
 
